@@ -152,17 +152,17 @@ def blank_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def date_parts(text: Column) -> tuple[Column, Column]:
+def date_parts(text: Column, named: bool = True) -> tuple[Column, Column]:
     """(year, month) of a free-form date; NULLs when it does not read as a date.
 
     Readable forms after trimming: 'MM/DD/YYYY', 'YYYY-MM-DD' and 'D Month YYYY'
-    with an English month name in any case.  Impossible dates (02/30/2020) are
-    unreadable.
+    with an English month name in any case (``named=False`` leaves out the
+    last form).  Impossible dates (02/30/2020) are unreadable.
     """
     t = strip_ws(text)
     us = r"^(\d{2})/(\d{2})/(\d{4})$"
     iso = r"^(\d{4})-(\d{2})-(\d{2})$"
-    named = r"^(\d{1,2}) ([A-Za-z]+) (\d{4})$"
+    named = r"^(\d{1,2}) ([A-Za-z]+) (\d{4})$" if named else r"^(\d{1,2}) ([A-Za-z]+) (\d{4})(?!)$"
     month_name = F.lower(F.regexp_extract(t, named, 2))
     month_of_name = None
     for i, name in enumerate(MONTHS, start=1):
