@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from breachlens.functions.parse import first_token, parse_magnitude as magnitude_value
 from breachlens.functions.parse import year_from_text
 from breachlens.functions.rules import DESCRIPTION_CRYPTO_WORDS, OVERRIDE_RULES
-from breachlens.functions.rules import contains_any, first_match
+from breachlens.functions.rules import contains_any, first_match, industry_sector
 from breachlens.operators import windows as W
 from breachlens.sources.tables import read_table
 
@@ -251,3 +251,9 @@ def incident_event_fractions(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = ["total", "crypto_count", "crypto_frac", "nation_state_frac", "financial_frac",
             "exploitive_frac", "ransomware_frac", "yoy_growth"]
     return vals.select("year", *[F.lag(c, 1).over(w).alias(f"{c}_lag1") for c in cols])
+
+
+def incident_industry_sector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sector of each incident from its industry label: exact, contained, then keywords."""
+    return incidents(spark, base_dir).select(
+        "incident_id", "industry", industry_sector(F.col("industry")).alias("sector"))
