@@ -109,3 +109,63 @@ def median_impute_long(long: DataFrame, train: Column, name: str = "feature",
     out = long.join(F.broadcast(med), name, "left")
     return (out.withColumn("imputed", F.col(value).isNull())
                .withColumn(value, F.coalesce(F.col(value), F.col("_m"))).drop("_m"))
+
+
+def pair_moments(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Pairwise-complete sums (n, sx, sy, sxx, syy, sxy) for every column pair a before b.
+
+    Each task multiplies its rows' masked value matrices (numpy, one Gram
+    product per Arrow batch) and emits one partial row per pair; a grouped sum
+    adds the partials.  Work is linear in rows, the output is bounded by the
+    number of column pairs, and values are centred on the column means first
+    (one small aggregate) so the sums stay well conditioned.
+    """
+    import numpy as np
+    import pandas as pd
+
+    cols = list(cols)
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    shift = np.array([0.0 if means[c] is None else float(means[c]) for c in cols])
+    names = np.array(cols, dtype=object)
+    iu, ju = np.triu_indices(len(cols), 1)
+
+    def partials(batches):
+        acc = None
+        for pdf in batches:
+            x = pdf[cols].to_numpy(dtype=float) - shift
+            mask = ~np.isnan(x)
+            xm = np.where(mask, x, 0.0)
+            mf = mask.astype(float)
+            part = (mf.T @ mf, xm.T @ mf, (xm * xm).T @ mf, xm.T @ xm)
+            acc = part if acc is None else tuple(a + p for a, p in zip(acc, part))
+        if acc is None:
+            return
+        n, sx, sxx, sxy = acc
+        yield pd.DataFrame({
+            "feature_a": names[iu], "feature_b": names[ju], "n": n[iu, ju],
+            "sx": sx[iu, ju], "sy": sx[ju, iu], "sxx": sxx[iu, ju], "syy": sxx[ju, iu],
+            "sxy": sxy[iu, ju]})
+
+    schema = ("feature_a string, feature_b string, n double, sx double, sy double, "
+              "sxx double, syy double, sxy double")
+    typed = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
+    parts = typed.mapInPandas(partials, schema)
+    sums = ["n", "sx", "sy", "sxx", "syy", "sxy"]
+    return parts.groupBy("feature_a", "feature_b").agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def pair_correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """(feature_a, feature_b, n, r) for every pair with a before b, from :func:`pair_moments`.
+
+    r is the Pearson correlation over rows where both values are present;
+    NULL with fewer than two such rows or a constant column.
+    """
+    m = pair_moments(df, cols)
+    n = F.col("n")
+    vx = n * F.col("sxx") - F.col("sx") * F.col("sx")
+    vy = n * F.col("syy") - F.col("sy") * F.col("sy")
+    cov = n * F.col("sxy") - F.col("sx") * F.col("sy")
+    tiny = 1e-12 * (n * n)
+    r = F.when((n >= 2) & (vx > tiny) & (vy > tiny), cov / F.sqrt(vx * vy))
+    return m.select("feature_a", "feature_b", n.cast("bigint").alias("n"),
+                    F.least(F.greatest(r, F.lit(-1.0)), F.lit(1.0)).alias("r"))
