@@ -60,13 +60,16 @@ def _text(*cols: Column) -> Column:
     return F.concat_ws(" ", *cols)
 
 
-def _finish(df: DataFrame, source: str, row_key: Column, row_sub: Column | None = None) -> DataFrame:
+def _finish(df: DataFrame, source: str | Column, row_key: Column,
+            row_sub: Column | None = None) -> DataFrame:
+    """Canonical columns plus the source's position in the source order and the row key."""
+    sid = F.lit(source) if isinstance(source, str) else source
+    priority = F.array_position(F.array(*[F.lit(s) for s in SOURCES]), sid) - 1
     return df.select(
         F.col("year").cast("int").alias("year"), "entity", "sector_raw", "sector", "method_raw",
         "method_category", F.col("records_affected").cast("double").alias("records_affected"),
         F.coalesce(F.col("is_crypto"), F.lit(False)).alias("is_crypto"),
-        F.lit(source).alias("source_id"),
-        F.lit(SOURCES.index(source)).alias("source_priority"),
+        sid.alias("source_id"), priority.cast("int").alias("source_priority"),
         row_key.cast("bigint").alias("row_key"),
         (row_sub if row_sub is not None else F.lit(0)).cast("int").alias("row_sub"))
 
@@ -85,12 +88,9 @@ def listing_rows(spark: SparkSession, base_dir: str) -> DataFrame:
         "records_affected",
         F.when(F.col("source_id").isin(*STORY_FLAGGED), story_flag).otherwise(coded_flag)
         .alias("is_crypto"))
-    parts = [_finish(typed.where(F.col("source_id") == s), s, F.col("listing_id"))
-             for s in L.PUBLISHERS]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    # One pass over the listings: the publisher code is data, not a separate scan.
+    return _finish(typed.where(F.col("source_id").isin(*L.PUBLISHERS)), F.col("source_id"),
+                   F.col("listing_id"))
 
 
 def health_rows(spark: SparkSession, base_dir: str) -> DataFrame:
