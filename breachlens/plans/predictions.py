@@ -7,12 +7,12 @@ aggregation; per-model tables (weights, summaries) are one row per model.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from breachlens.operators import metrics as M
+from breachlens.operators.sigmoid import fit_sigmoid
 from breachlens.session import scratch_folder
 from breachlens.sources.tables import read_table
 
@@ -289,59 +289,7 @@ def platt_scaling(spark: SparkSession, base_dir: str, max_iter: int = 100,
     driver only holds two parameters per model.
     """
     df = predictions(spark, base_dir)
-    stats = df.groupBy("model").agg(F.sum("y_true").alias("P"), F.count(F.lit(1)).alias("n"))
-    counts = df.groupBy("model", "y_prob", "y_true").agg(F.count(F.lit(1)).alias("c"))
-    counts = counts.join(stats, "model").where((F.col("P") > 0) & (F.col("P") < F.col("n")))
-    neg = F.col("n") - F.col("P")
-    t = F.when(F.col("y_true") == 1, (F.col("P") + 1) / (F.col("P") + 2)).otherwise(1 / (neg + 2))
-    counts = counts.withColumn("t", t).select("model", "y_prob", "t", "c", "P", "n").cache()
-    info = {r.model: (r.P, r.n) for r in counts.select("model", "P", "n").distinct().collect()}
-    params = {m: [0.0, float(math.log((n - p + 1.0) / (p + 1.0)))] for m, (p, n) in info.items()}
-    step = {m: 1.0 for m in info}
-    done: set[str] = set()
-    prev_loss: dict[str, float] = {}
-    prev_params: dict[str, list[float]] = {}
-    direction: dict[str, list[float]] = {}
-    for _ in range(max_iter):
-        active = [m for m in info if m not in done]
-        if not active:
-            break
-        a_map = F.create_map(*[x for m in active for x in (F.lit(m), F.lit(params[m][0]))])
-        b_map = F.create_map(*[x for m in active for x in (F.lit(m), F.lit(params[m][1]))])
-        z = a_map[F.col("model")] * F.col("y_prob") + b_map[F.col("model")]
-        # q = 1 / (1 + exp(z)); loss terms written to stay finite for large |z|.
-        log1pexp = F.when(z > 0, z + F.log1p(F.exp(-z))).otherwise(F.log1p(F.exp(z)))
-        q = 1 / (1 + F.exp(z))
-        loss = F.col("c") * (log1pexp - (1 - F.col("t")) * z)
-        d = F.col("c") * (F.col("t") - q)
-        h = F.col("c") * q * (1 - q)
-        agg = (counts.where(F.col("model").isin(active)).groupBy("model").agg(
-            F.sum(loss).alias("L"), F.sum(d * F.col("y_prob")).alias("ga"), F.sum(d).alias("gb"),
-            F.sum(h * F.col("y_prob") * F.col("y_prob")).alias("haa"),
-            F.sum(h * F.col("y_prob")).alias("hab"), F.sum(h).alias("hbb")).collect())
-        for r in agg:
-            m = r.model
-            if m in prev_loss and r.L > prev_loss[m] + 1e-12 * max(1.0, abs(prev_loss[m])):
-                step[m] /= 2.0
-                if step[m] < 1e-10:
-                    params[m] = prev_params[m]
-                    done.add(m)
-                    continue
-                base, dirv = prev_params[m], direction[m]
-                params[m] = [base[0] + step[m] * dirv[0], base[1] + step[m] * dirv[1]]
-                continue
-            haa, hab, hbb = r.haa + 1e-12, r.hab, r.hbb + 1e-12
-            det = haa * hbb - hab * hab
-            da = -(hbb * r.ga - hab * r.gb) / det
-            db = -(-hab * r.ga + haa * r.gb) / det
-            if abs(r.ga) < tol * max(1.0, info[m][1]) and abs(r.gb) < tol * max(1.0, info[m][1]):
-                done.add(m)
-                continue
-            prev_loss[m], prev_params[m], direction[m] = r.L, list(params[m]), [da, db]
-            step[m] = 1.0
-            params[m] = [params[m][0] + da, params[m][1] + db]
-            if abs(da) < 1e-13 and abs(db) < 1e-13:
-                done.add(m)
-    counts.unpersist()
-    rows = [(m, float(params[m][0]), float(params[m][1]), int(info[m][1])) for m in sorted(info)]
+    fitted = fit_sigmoid(df.select(F.col("model").alias("g"), F.col("y_prob").alias("x"),
+                                   F.col("y_true").alias("y")), max_iter=max_iter, tol=tol)
+    rows = [(m, a, b, n) for m, (a, b, n) in sorted(fitted.items())]
     return spark.createDataFrame(rows, "model string, a double, b double, n bigint")
