@@ -300,8 +300,9 @@ def flag_vs_rest(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.round(100.0 * F.col("flagged") / F.col("total"), 2).alias("flagged_pct"))
 
 
-def source_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per source: canonical rows before and after de-duplication, flagged rows, year range."""
+def incident_source_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per source: canonical rows read, rows kept by de-duplication, flagged rows kept,
+    and the year range kept; sources that lose every row still appear."""
     rows = source_rows(spark, base_dir)
     before = rows.groupBy("source_id").agg(F.count(F.lit(1)).alias("rows_read"))
     after = dedup_incidents(rows).groupBy("source_id").agg(

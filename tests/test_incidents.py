@@ -91,3 +91,10 @@ def test_outside_table_spans_the_spine(spark, sf0001):
     assert all(c.startswith("ext_") for c in t.columns if c != "year")
     # Market days end in 2017: two carried years, then NULL.
     assert t.set_index("year").loc[2020, "ext_vix_mean"] != t.set_index("year").loc[2020, "ext_vix_mean"]
+
+
+def test_source_summary_accounts_for_every_kept_row(spark, sf0001):
+    summary = incidents.incident_source_summary(spark, sf0001).collect()
+    kept = sum(r.kept for r in summary)
+    assert kept == incidents.canonical_incidents(spark, sf0001).count()
+    assert all(0 <= r.kept <= r.rows_read and r.flagged <= r.kept for r in summary)
