@@ -16,7 +16,7 @@ from breachlens.functions.parse import strip_ws, with_currency
 from breachlens.functions.rules import (BRIEF_METHOD_WORDS, BRIEF_SECTOR_GROUPS,
                                         classify_method, classify_sector, contains_any,
                                         first_match)
-from breachlens.sources.tables import read_table
+from breachlens.sources.tables import read_text_table
 
 HEAD = r"^[A-Z][a-z]+ (\d{4}):"
 SPLIT_BEFORE_HEAD = r"\n(?=[A-Z][a-z]+ \d{4}:)"
@@ -25,7 +25,7 @@ LABEL_CHARS = 60
 
 
 def briefs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "incident_briefs")
+    return read_text_table(spark, base_dir, "incident_briefs")
 
 
 def paragraphs(df: DataFrame) -> DataFrame:

@@ -17,14 +17,14 @@ from breachlens.functions.parse import year_from_text
 from breachlens.functions.rules import DESCRIPTION_CRYPTO_WORDS, OVERRIDE_RULES
 from breachlens.functions.rules import contains_any, first_match, industry_sector
 from breachlens.operators import windows as W
-from breachlens.sources.tables import read_table
+from breachlens.sources.tables import read_text_table
 
 MIN_YEAR, MAX_YEAR = 2004, 2026
 OUTSIDE_FIRST_YEAR = 2014
 
 
 def incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "cyber_incidents")
+    return read_text_table(spark, base_dir, "cyber_incidents")
 
 
 def description_mentions_crypto(df: DataFrame):

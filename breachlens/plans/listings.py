@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from breachlens.functions.parse import listing_year, strip_ws, with_count
 from breachlens.operators.dedup import keep_first, priority_of
-from breachlens.sources.tables import read_table
+from breachlens.sources.tables import read_text_table
 from breachlens.session import scratch_folder
 
 # Publisher order: the first listing of a key is taken from the earliest publisher.
@@ -22,7 +22,7 @@ MIN_YEAR, MAX_YEAR = 2000, 2026
 
 
 def listings(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "breach_listings")
+    return read_text_table(spark, base_dir, "breach_listings")
 
 
 def distinct_listings(df: DataFrame) -> DataFrame:

@@ -11,17 +11,17 @@ from breachlens.functions.rules import (HEALTH_METHOD_RULES, LARGE_RANGE_MARKS,
                                         classify_method, contains_any, exact_lookup,
                                         first_match)
 from breachlens.operators import windows as W
-from breachlens.sources.tables import read_table
+from breachlens.sources.tables import read_text_table
 
 STATE_FIRST_YEAR, LAST_YEAR = 2016, 2026
 
 
 def health_notices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "health_notices")
+    return read_text_table(spark, base_dir, "health_notices")
 
 
 def state_notices(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "state_notices")
+    return read_text_table(spark, base_dir, "state_notices")
 
 
 def health_method(type_of_breach):
