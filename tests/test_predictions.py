@@ -36,7 +36,7 @@ def test_matches_sql(spark, request, name, which):
 
 
 def _platt_numpy(p: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Reference fit: plain Newton with step halving on the full row arrays."""
+    """Brute-force fit: plain Newton with step halving on the full row arrays."""
     n_pos, n_neg = y.sum(), len(y) - y.sum()
     t = np.where(y == 1, (n_pos + 1) / (n_pos + 2), 1 / (n_neg + 2))
 
