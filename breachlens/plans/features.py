@@ -154,7 +154,7 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def screened_matrix(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
     """(matrix with key, label and kept features; kept feature names)."""
-    m = _written(spark, raw_matrix(I.canonical_incidents(spark, base_dir)), "features")
+    m = _written(spark, raw_matrix(I.canonical_table(spark, base_dir)), "features")
     kept = screen(m, feature_columns(m, TARGET_COLUMNS))
     return m.select(*KEY, "label", *kept), kept
 

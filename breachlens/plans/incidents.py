@@ -196,15 +196,36 @@ def canonical_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedup_incidents(source_rows(spark, base_dir))
 
 
+# Canonical tables written by this Spark application, by (application, base folder).
+_WRITTEN: dict[tuple[str, str], str] = {}
+
+
+def canonical_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The canonical table, written once per Spark application and base folder.
+
+    Jobs that aggregate the canonical table read this written copy instead of
+    re-running the nine-feed union; the copy also cuts the union's lineage, so
+    a lost executor does not recompute it.
+    """
+    key = (spark.sparkContext.applicationId, base_dir)
+    path = _WRITTEN.get(key)
+    if path is None:
+        path = scratch_folder(spark, "incidents")
+        canonical_incidents(spark, base_dir).write.mode("overwrite").parquet(path)
+        _WRITTEN[key] = path
+    return spark.read.parquet(path)
+
+
 def unified_incidents(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the canonical incident table and return it as read back.
+    """The canonical incident table, written and read back.
 
-    Downstream jobs that reuse the table several times read this written copy,
-    which also cuts the lineage of the nine-way union.
+    With ``output_dir`` the table is written there; otherwise it is the
+    application's written copy (see :func:`canonical_table`).
     """
-    out = output_dir or scratch_folder(spark, "incidents")
-    canonical_incidents(spark, base_dir).write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
+    if output_dir is None:
+        return canonical_table(spark, base_dir)
+    canonical_incidents(spark, base_dir).write.mode("overwrite").parquet(output_dir)
+    return spark.read.parquet(output_dir)
 
 
 def _rule_rows(spark: SparkSession, base_dir: str, sources: list[str]) -> DataFrame:
@@ -271,7 +292,7 @@ def flagged_subset(df: DataFrame, group: list[str]) -> DataFrame:
 def flagged_subset_agg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per year, distinct methods and sectors, records and method shares within
     crypto-flagged canonical incidents."""
-    return flagged_subset(canonical_incidents(spark, base_dir), ["year"])
+    return flagged_subset(canonical_table(spark, base_dir), ["year"])
 
 
 def share_pivot(df: DataFrame, group: list[str]) -> DataFrame:
@@ -289,12 +310,12 @@ def share_pivot(df: DataFrame, group: list[str]) -> DataFrame:
 
 def method_share_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per year, share of canonical incidents in each method and each sector category."""
-    return share_pivot(canonical_incidents(spark, base_dir), ["year"])
+    return share_pivot(canonical_table(spark, base_dir), ["year"])
 
 
 def flag_vs_rest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per year: total, crypto-flagged and other canonical incidents and the flagged percent."""
-    g = canonical_incidents(spark, base_dir).groupBy("year").agg(
+    g = canonical_table(spark, base_dir).groupBy("year").agg(
         F.count(F.lit(1)).alias("total"), F.count_if("is_crypto").alias("flagged"))
     return g.select("year", "total", "flagged", (F.col("total") - F.col("flagged")).alias("other"),
                     F.round(100.0 * F.col("flagged") / F.col("total"), 2).alias("flagged_pct"))
