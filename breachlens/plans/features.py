@@ -146,7 +146,8 @@ def raw_matrix(incidents: DataFrame, segment: Column | None = None) -> DataFrame
     return with_label(with_series_features(yr))
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+def written_copy(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a fresh folder below the checkpoint root and read it back."""
     out = scratch_folder(spark, name)
     df.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
@@ -154,7 +155,7 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
 
 def screened_matrix(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
     """(matrix with key, label and kept features; kept feature names)."""
-    m = _written(spark, raw_matrix(I.canonical_table(spark, base_dir)), "features")
+    m = written_copy(spark, raw_matrix(I.canonical_table(spark, base_dir)), "features")
     kept = screen(m, feature_columns(m, TARGET_COLUMNS))
     return m.select(*KEY, "label", *kept), kept
 
