@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
@@ -28,32 +28,42 @@ def build_session(app: str = "breachlens", master: str | None = None,
     return builder.getOrCreate()
 
 
+#: Checkpoint folders made for local sessions that name none, by Spark application.
+_LOCAL_ROOTS: dict[str, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster the setting must name storage every executor can reach, so a
     missing setting is an error there.  In local mode (one machine, as in tests
-    and single-node runs) a fresh folder is made and recorded in the session.
+    and single-node runs) one fresh folder is made per application.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    if not context.master.startswith("local") or context.master.startswith("local-cluster"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this job")
-    root = tempfile.mkdtemp(prefix="breachlens-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if context.applicationId not in _LOCAL_ROOTS:
+        root = tempfile.mkdtemp(prefix="breachlens-ckpt-")
+        context.setCheckpointDir(root)
+        _LOCAL_ROOTS[context.applicationId] = root
+    return _LOCAL_ROOTS[context.applicationId]
 
 
 def scratch_folder(spark: SparkSession, name: str) -> str:
-    """A new, unique folder under the checkpoint root for one run of a job."""
-    root = checkpoint_root(spark)
-    if root.startswith("file:"):
-        root = root[len("file:"):]
-    if "://" in root:
-        import uuid
-        return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    os.makedirs(root, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=root)
+    """A new, unique path under the checkpoint root for one run of a job; writers create it."""
+    return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back.
+
+    Readers of the result do not repeat the work behind it, and a lost executor
+    costs only the tasks it was running.
+    """
+    spark = df.sparkSession
+    path = scratch_folder(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
