@@ -28,6 +28,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breachlens.llm.hashing import slices
 from breachlens.sources.tables import read_table
 
 WINDOW = 13
@@ -138,8 +139,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, sl
     """Benchmark passages in every row of ``docs`` (text, ...).
 
     Adds n_words, matches (item, start, end in words) and near_items (items
-    found by proximity only).  ``benchmark`` has item_id and text.
+    found by proximity only).  Columns of these names are replaced.
+    ``benchmark`` has item_id and text.
     """
+    docs = docs.drop("n_words", "matches", "near_items")
     columns = docs.columns
     out = docs.withColumns({"n_words": F.lit(0).cast("long"), "matches": F.array().cast(MATCHES),
                             "near_items": F.array().cast("array<string>")})
@@ -147,7 +150,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, sl
         phrases = Phrases(items, width)
 
         def look(batches: Iterator[pa.RecordBatch], phrases: Phrases = phrases) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in slices(batches, "text"):
                 texts = [tokens(x.as_py()) for x in batch.column("text").cast(pa.binary())]
                 exact, near = _matches(phrases, texts, slack)
                 kept = [batch.column(c) for c in columns]

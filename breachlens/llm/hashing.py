@@ -48,3 +48,13 @@ def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Tab
         held.append(batch.slice(cut))
     if held:
         yield pa.Table.from_batches(held)
+
+
+def slices(batches: Iterator[pa.RecordBatch], text: str, limit: int = 16_000_000) -> Iterator[pa.RecordBatch]:
+    """Batches cut so that the texts of each hold about ``limit`` bytes, or are a single one."""
+    for batch in batches:
+        if batch.num_rows:
+            size = np.cumsum([len(x.as_buffer()) if x.is_valid else 0 for x in batch.column(text)])
+            cuts = [0, *(np.flatnonzero(np.diff(size // limit)) + 1), batch.num_rows]
+            for a, b in zip(cuts, cuts[1:]):
+                yield batch.slice(a, b - a)

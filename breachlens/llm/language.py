@@ -49,8 +49,9 @@ def train(labelled: DataFrame) -> dict[str, bytes]:
 def predict(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     """Language of every row of (doc_id, text, ...): adds lang_pred, score and certain; drops text.
 
-    Only the text decides; other columns are passed on.
+    Only the text decides; other columns are passed on, unless they have the new names.
     """
+    docs = docs.drop("lang_pred", "score", "certain")
     others = [c for c in docs.columns if c != "text"]
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     # Lower case, so that sentence starts match; NULL where there is no letter to judge.

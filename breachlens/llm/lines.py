@@ -91,7 +91,8 @@ def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) without repeated chunks; adds n_lines and n_removed_lines."""
+    """``docs`` (doc_id, text, ...) without repeated chunks; adds or replaces n_lines and n_removed_lines."""
+    docs = docs.drop("n_lines", "n_removed_lines")
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     found = written(texts.mapInArrow(_digests, "doc_id long, first int, digest binary"), "chunks")

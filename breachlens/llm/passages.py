@@ -91,7 +91,11 @@ def repeated_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
 
 
 def remove_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with n_words, n_removed and kept_text: the words left, joined by a space."""
+    """``docs`` (doc_id, text, ...) without text, with n_words, n_removed and kept_text.
+
+    kept_text has the words left, joined by a space.  Columns of these names are replaced.
+    """
+    docs = docs.drop("n_words", "n_removed", "kept_text")
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, left = [], [], []
