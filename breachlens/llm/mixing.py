@@ -107,9 +107,9 @@ def mix(docs: DataFrame, quality: Column | None = None, weights: Sequence[float]
               .withColumn("reached", F.col("before") + F.sum("size").over(within))
               .where(F.col("reached") <= F.col("rest"))
               .groupBy("named").agg(F.max("key").alias("last_key"), F.max("reached").alias("reached")))
-    cuts = (edge.join(inside, "named", "left")
-            .select("named", "bucket", "last_key",
-                    (F.col("rest") - F.coalesce("reached", "before")).alias("gap")))
+    # One row per source: written, so that Spark knows their size when it joins them.
+    cuts = written(edge.join(inside, "named", "left").select(
+        "named", "bucket", "last_key", (F.col("rest") - F.coalesce("reached", "before")).alias("gap")), "mix-cuts")
 
     chosen = ((F.col("bucket") < F.col("edge_bucket"))
               | ((F.col("bucket") == F.col("edge_bucket")) & (F.col("key") <= F.col("last_key"))))
@@ -117,8 +117,8 @@ def mix(docs: DataFrame, quality: Column | None = None, weights: Sequence[float]
         .withColumn("chosen", F.coalesce(chosen, F.lit(False)))
     # One document more where that brings the source nearer to its target.
     miss = F.abs(F.col("size") - F.col("gap"))
-    closing = (rows.where(~F.col("chosen") & (miss < F.col("gap")))
-               .groupBy("named").agg(F.min(F.struct(miss.alias("miss"), F.col("key"))).key.alias("closing_key")))
+    closing = written(rows.where(~F.col("chosen") & (miss < F.col("gap"))).groupBy("named").agg(
+        F.min(F.struct(miss.alias("miss"), F.col("key"))).key.alias("closing_key")), "mix-closing")
     extra = F.coalesce((F.col("key") == F.col("closing_key")), F.lit(False))
     repeats = F.when(F.col("size") > 0, F.col("epochs") + (F.col("chosen") | extra).cast("int")).otherwise(0)
     return (rows.join(closing, "named", "left")

@@ -38,6 +38,9 @@ TRAINING_ROWS = 20_000
 #: Least log-likelihood ratio in nats, in total and per character pair.
 MIN_RATIO, MIN_RATIO_PER_PAIR = 12.0, 0.6
 SYMBOLS = 128
+#: Weight of a character's overall frequency, in observations: so many that a few
+#: unlabelled random strings don't pass their rare pairs off as ordinary.
+PRIOR = 100.0
 
 
 def spans(text: Column, kind: str, order: int, pattern: str, group: int = 0, least: int = 1) -> Column:
@@ -95,9 +98,8 @@ def train(docs: DataFrame) -> list[float] | None:
     secret = F.filter(F.flatten(F.array("assign", "access", "hex")), lambda x: F.length(x["value"]) >= 16)
     plain = F.filter(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), F.lit(0)), lambda x: ~F.exists(
         F.array("assign", "access", "hex"), lambda kind: F.exists(kind, lambda y: F.contains(x, y["value"]))))
-    labelled = rows.select(F.explode(F.concat(
-        F.transform(secret, lambda x: F.struct(F.lit(1).alias("random"), x["value"].alias("value"))),
-        F.transform(plain, lambda x: F.struct(F.lit(0).alias("random"), x.alias("value"))))).alias("x")).select("x.*")
+    labelled = rows.select(F.lit(1).alias("random"), F.explode(F.transform(secret, lambda x: x["value"])).alias("value")) \
+        .union(rows.select(F.lit(0).alias("random"), F.explode(plain).alias("value")))
     counts = (labelled.select("random", F.explode(pairs(F.col("value"))).alias("pair"))
               .groupBy("random", "pair").count().collect())  # at most two rows for each pair of characters
     seen: dict[int, dict[int, int]] = {0: {}, 1: {}}
@@ -108,10 +110,13 @@ def train(docs: DataFrame) -> list[float] | None:
     used = sorted({p // SYMBOLS for by in seen.values() for p in by} | {p % SYMBOLS for by in seen.values() for p in by})
 
     def logs(by: dict[int, int]) -> dict[int, float]:
-        out = {}
+        # Transitions lean on how common the next character is, where a character was rarely left.
+        after = {b: sum(by.get(a * SYMBOLS + b, 0) for a in used) for b in used}
+        total, out = sum(after.values()), {}
         for a in used:
-            total = sum(by.get(a * SYMBOLS + b, 0) for b in used)
-            out |= {a * SYMBOLS + b: math.log((by.get(a * SYMBOLS + b, 0) + 0.5) / (total + 0.5 * len(used))) for b in used}
+            left = sum(by.get(a * SYMBOLS + b, 0) for b in used)
+            out |= {a * SYMBOLS + b: math.log((by.get(a * SYMBOLS + b, 0) + PRIOR * (after[b] + 0.5) / (total + 0.5 * len(used)))
+                                              / (left + PRIOR)) for b in used}
         return out
 
     random, ordinary = logs(seen[1]), logs(seen[0])
