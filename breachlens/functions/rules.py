@@ -315,10 +315,11 @@ def crypto_flag(text: Column) -> Column:
 def industry_sector(industry: Column) -> Column:
     """Sector of an event-database industry label.
 
-    Exact label first, then the first label contained in the text, then the
+    Exact label first (whatever its case and outer spaces), then the first label contained in the text, then the
     generic sector rules.  Exact-first keeps "Other Services (except Public
     Administration)" in ``other`` instead of ``government``.
     """
     contained = first_match(industry, INDUSTRY_SECTORS, None)
-    return F.coalesce(exact_lookup(industry, INDUSTRY_SECTORS), contained,
+    exact = exact_lookup(F.lower(F.trim(industry)), [(k.lower(), v) for k, v in INDUSTRY_SECTORS])
+    return F.coalesce(exact, contained,
                       classify_sector(industry))

@@ -17,14 +17,14 @@ from breachlens.functions.parse import year_from_text
 from breachlens.functions.rules import DESCRIPTION_CRYPTO_WORDS, OVERRIDE_RULES
 from breachlens.functions.rules import contains_any, first_match, industry_sector
 from breachlens.operators import windows as W
-from breachlens.sources.tables import read_text_table
+from breachlens.sources.tables import read_table
 
 MIN_YEAR, MAX_YEAR = 2004, 2026
 OUTSIDE_FIRST_YEAR = 2014
 
 
 def incidents(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_text_table(spark, base_dir, "cyber_incidents")
+    return read_table(spark, base_dir, "cyber_incidents")
 
 
 def description_mentions_crypto(df: DataFrame):
@@ -115,19 +115,17 @@ def approx_distinct_organizations(spark: SparkSession, base_dir: str,
 
 # Per-country yearly series -------------------------------------------------
 
-def country_year_incidents(df: DataFrame) -> DataFrame:
-    """One row per (country, year, incident) in range: the unit of distinct counting."""
+def country_year_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    """s = incidents per present (country, year), with the crypto count.
+
+    Incident ids are unique, so rows are counted and nothing is shuffled by id.
+    """
+    df = incidents(spark, base_dir)
     rows = df.withColumn("y", year_from_text(F.col("year")))
     rows = rows.where(F.col("y").between(MIN_YEAR, MAX_YEAR) & F.col("country").isNotNull())
-    return rows.groupBy("country", F.col("y").alias("year"), "incident_id").agg(
-        F.max(description_mentions_crypto(rows).cast("int")).alias("crypto"))
-
-
-def country_year_series(spark: SparkSession, base_dir: str) -> DataFrame:
-    """s = distinct incidents per present (country, year), with the crypto count."""
-    units = country_year_incidents(incidents(spark, base_dir))
-    return units.groupBy("country", "year").agg(
-        F.count(F.lit(1)).alias("s"), F.sum("crypto").cast("bigint").alias("crypto_count"))
+    return rows.groupBy("country", F.col("y").alias("year")).agg(
+        F.count(F.lit(1)).alias("s"),
+        F.sum(description_mentions_crypto(rows).cast("int")).cast("bigint").alias("crypto_count"))
 
 
 def _series(spark, base_dir):

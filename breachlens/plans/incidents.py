@@ -44,6 +44,7 @@ from breachlens.plans import exploits as X
 from breachlens.plans import listings as L
 from breachlens.plans import notices as N
 from breachlens.session import scratch_folder
+from breachlens.sources.tables import table_state
 
 SOURCES = ["IIB", "HHS", "DBN", "DBEN", "DF1", "CSIS", "CE", "WA", "DHL"]
 FIRST_YEAR, LAST_YEAR = 2004, 2026
@@ -183,10 +184,20 @@ def source_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return out.where(F.col("year").between(FIRST_YEAR, LAST_YEAR))
 
 
+#: Names that stand for an unknown victim, in lower case.
+UNKNOWN_VICTIMS = ("", "undisclosed organization", "undisclosed", "unknown", "n/a", "nan")
+
+
 def dedup_incidents(rows: DataFrame) -> DataFrame:
-    """One row per (entity, year, method_category): earliest source, then smallest row key."""
+    """One row per (entity, year, method_category): earliest source, then smallest row key.
+
+    Incidents whose victim is unknown are all kept: a placeholder name says
+    nothing about two incidents being the same.
+    """
+    name = F.lower(F.trim(F.coalesce("entity", F.lit(""))))
+    own = F.when(name.isin(*UNKNOWN_VICTIMS), F.concat_ws("/", "source_id", "row_key", "row_sub"))
     keep = [c for c in CANONICAL if c not in ("entity", "year", "method_category")]
-    best = keep_first(rows, ["entity", "year", "method_category"], ORDER,
+    best = keep_first(rows.withColumn("_own", own), ["entity", "year", "method_category", "_own"], ORDER,
                       keep=keep + ["row_key", "row_sub"])
     return best.select(*CANONICAL, "row_key", "row_sub")
 
@@ -196,18 +207,18 @@ def canonical_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return dedup_incidents(source_rows(spark, base_dir))
 
 
-# Canonical tables written by this Spark application, by (application, base folder).
-_WRITTEN: dict[tuple[str, str], str] = {}
+# Canonical tables written by this Spark application, by (application, state of the tables).
+_WRITTEN: dict[tuple[str, int], str] = {}
 
 
 def canonical_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The canonical table, written once per Spark application and base folder.
+    """The canonical table, written once per Spark application for the same files.
 
     Jobs that aggregate the canonical table read this written copy instead of
     re-running the nine-feed union; the copy also cuts the union's lineage, so
     a lost executor does not recompute it.
     """
-    key = (spark.sparkContext.applicationId, base_dir)
+    key = (spark.sparkContext.applicationId, table_state(spark, base_dir))
     path = _WRITTEN.get(key)
     if path is None:
         path = scratch_folder(spark, "incidents")

@@ -18,12 +18,11 @@ from breachlens.sources.tables import read_table
 
 SMOOTH_EPS = 0.05
 TEMPERATURE = 2.0
-MAX_BROADCAST_MODELS = 10_000
 
 
 def predictions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predictions with exact copies collapsed (one row per prediction id)."""
-    return read_table(spark, base_dir, "fold_predictions").dropDuplicates(["prediction_id"])
+    return read_table(spark, base_dir, "fold_predictions").distinct()
 
 
 def clean_predictions(df: DataFrame) -> DataFrame:
@@ -162,10 +161,9 @@ def ensemble(df: DataFrame, w: DataFrame) -> DataFrame:
 
 
 def _weights_table(spark: SparkSession, df: DataFrame, out: str) -> DataFrame:
-    """Write the per-model weights and return them, broadcast when the model list is small."""
+    """Write the per-model weights and return them; Spark knows the written table's size."""
     weights(df).write.mode("overwrite").parquet(f"{out}/weights")
-    w = spark.read.parquet(f"{out}/weights")
-    return F.broadcast(w) if w.count() <= MAX_BROADCAST_MODELS else w
+    return spark.read.parquet(f"{out}/weights")
 
 
 def ensemble_forecast(spark: SparkSession, base_dir: str, output_dir: str | None = None) -> DataFrame:

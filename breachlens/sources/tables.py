@@ -23,23 +23,11 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base_dir, name))
 
 
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread an input that was read as fewer splits than the session has cores.
-
-    Text-heavy typing and classification run per row before the first
-    shuffle, so an input read as one split (one small file, one row group)
-    would keep a single core busy.  Inputs with at least as many splits as
-    cores, as any large table has, are returned unchanged: no extra shuffle.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
-def read_text_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read a table whose rows carry free text to type and classify, spread over the cores."""
-    return spread_small_input(read_table(spark, base_dir, name))
+def table_state(spark: SparkSession, base_dir: str) -> int:
+    """A number that changes when a file below ``base_dir`` is added, removed or rewritten."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .option("pathGlobFilter", "*.parquet").load(base_dir).select("path", "length", "modificationTime"))
+    return files.agg(F.sum(F.xxhash64("path", "length", "modificationTime") % 2 ** 40)).first()[0] or 0
 
 
 def normalise_header(name: str, slash: bool = False) -> str:

@@ -26,9 +26,9 @@ def test_keep_first_prefers_source_order_then_row_key(spark):
               "source_id string, source_priority int, row_key bigint, row_sub int")
     for parts in (1, 5):
         df = spark.createDataFrame(rows, schema).repartition(parts)
-        got = {(r.entity, r.year): r.records_affected
-               for r in incidents.dedup_incidents(df).collect()}
-        assert got == {("Acme", 2020): 3.0, (None, 2020): 5.0, ("Acme", 2021): 6.0}
+        got = sorted((r.year, r.entity or "", r.records_affected) for r in incidents.dedup_incidents(df).collect())
+        # Named repeats merge; incidents with an unknown victim all stay.
+        assert got == [(2020, "", 4.0), (2020, "", 5.0), (2020, "Acme", 3.0), (2021, "Acme", 6.0)]
 
 
 def test_flagged_subset_null_and_zero_rules(spark):
@@ -45,8 +45,9 @@ def test_flagged_subset_null_and_zero_rules(spark):
 
 def test_canonical_table_has_unique_keys(spark, sf0001):
     df = incidents.canonical_incidents(spark, sf0001)
-    n = df.count()
-    keys = df.select("entity", "year", "method_category").distinct().count()
+    named = df.where(~F.lower(F.trim(F.coalesce("entity", F.lit("")))).isin(*incidents.UNKNOWN_VICTIMS))
+    n = named.count()
+    keys = named.select("entity", "year", "method_category").distinct().count()
     assert n == keys and n > 0
     assert df.where(~F.col("year").between(2004, 2026)).count() == 0
     assert set(r.source_id for r in df.select("source_id").distinct().collect()) <= set(incidents.SOURCES)
