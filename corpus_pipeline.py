@@ -38,9 +38,23 @@ def new_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, by five-word shingles."""
-    copies = near_dedup.group_near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """The document with the smallest id of each group of near duplicates, by five-word shingles.
+
+    Documents are told apart by id and text together, so NULL ids (which come
+    last) and repeated ids do no harm.  Repeated rows are a group.
+    """
+    key = F.xxhash64("doc_id", "text")
+    found = near_dedup.group_near_duplicates(docs.select(key.alias("doc_id"), "text")).where("n_shingles > 0")
+    found = found.groupBy(F.col("doc_id").alias("_key")).agg(F.first("component_id").alias("group"), F.count("*").alias("n"))
+    found = written(found.join(docs.select(key.alias("_key"), "doc_id").distinct(), "_key"), "groups")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_key"))["_key"]
+    groups = found.groupBy("group").agg(first.alias("first"), F.sum("n").alias("size")).where("size > 1")
+    # Written, so that Spark knows its size when it joins it.
+    copies = written(found.join(groups, "group").select("_key", (F.col("_key") == F.col("first")).alias("kept"), "n")
+                     .where("not kept or n > 1"), "copies")
+    rows = _packed(docs).withColumn("_key", key)
+    repeated = rows.join(copies.where("kept"), "_key", "left_semi").dropDuplicates(["_key"])
+    return _unpacked(rows.join(copies, "_key", "left_anti").union(repeated), docs.columns)
 
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -51,10 +65,12 @@ def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents in the mix, with ``repeats``: how often each is taken."""
-    row = F.xxhash64("doc_id", "text")
-    chosen = mixing.mix(docs.select(row.alias("doc_id"), "text", "source")).where("repeats > 0")
-    chosen = chosen.groupBy(F.col("doc_id").alias("_row")).agg(F.max("repeats").alias("repeats"))
-    return docs.drop("repeats").withColumn("_row", row).join(chosen, "_row").drop("_row")
+    key = F.xxhash64("doc_id", "text")
+    chosen = mixing.mix(docs.select(key.alias("doc_id"), "text", "source")).where("repeats > 0")
+    chosen = chosen.groupBy(F.col("doc_id").alias("_key")).agg(F.max("repeats").alias("repeats"))
+    columns = [c for c in docs.columns if c != "repeats"]
+    rows = _packed(docs).withColumn("_key", key).join(chosen, "_key")
+    return rows.select(*[F.col("text") if c == "text" else F.col("_row")[c].alias(c) for c in columns], "repeats")
 
 
 STAGES = [
