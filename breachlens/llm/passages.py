@@ -6,8 +6,8 @@ level.  First come windows of half the length.  Of all half windows inside a
 full one, only the one with the smallest hash is counted, and equal full
 windows agree on it.  Where such a half window repeats, the full windows around
 it are candidates at the next level; all others are settled without being
-counted.  With ``longest``, repeated windows are extended to twice their length
-again and again until none survives, which gives the longest repeat.
+counted.  ``longer_passages`` goes on from there: repeated windows are extended
+to twice their length again and again until none survives.
 
 Words are runs of anything but ASCII white space, compared as they are.  NULL
 texts and texts shorter than a window lose nothing.  Rows are told apart by id
@@ -68,10 +68,14 @@ def repeated(found: DataFrame) -> DataFrame:
     return found.join(again, "window").groupBy("_key").agg(F.collect_set("place").alias("places"))
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.where("text is not null").select(F.xxhash64("doc_id", "text").alias("_key"),
+                                                 F.col("text").cast("binary").alias("text"))
+
+
 def repeated_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     """Starts of repeated windows in each text of (doc_id, text): _key, places."""
-    texts = docs.where("text is not null").select(F.xxhash64("doc_id", "text").alias("_key"),
-                                                  F.col("text").cast("binary").alias("text"))
+    texts = _keyed(docs)
 
     def first_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,6 +94,32 @@ def repeated_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     return repeated(written(texts.join(halves, "_key").mapInArrow(next_level, PLACES), "windows"))
 
 
+def longer_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
+    """Starts of repeated windows of ``width`` words, twice as many, and so on until none repeats: width, _key, places.
+
+    A long window can repeat only where both its halves do, so each level counts
+    what the one before it left.  There are as many levels as the longest repeat
+    allows.
+    """
+    texts = _keyed(docs)
+    level = written(repeated_passages(docs, width), "repeats")
+    out = level.select(F.lit(width).alias("width"), "_key", "places")
+    while not level.isEmpty():
+        def doubled(batches: Iterator[pa.RecordBatch], half: int = width) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = []
+                for text, places in zip(batch.column(1), batch.column(2)):
+                    starts = places.values.to_numpy()
+                    starts = np.intersect1d(starts, starts - half)
+                    found.append((windows(hashes(text.as_py().split()), 2 * half)[starts], starts))
+                yield _batch(batch.column(0).to_numpy(), found)
+
+        level = written(repeated(written(texts.join(level, "_key").mapInArrow(doubled, PLACES), "windows")), "repeats")
+        width *= 2
+        out = out.union(level.select(F.lit(width), "_key", "places"))
+    return out
+
+
 def remove_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     """``docs`` (doc_id, text, ...) without text, with n_words, n_removed and kept_text.
 

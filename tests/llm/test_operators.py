@@ -88,6 +88,19 @@ def test_repeated_passages_match_all_windows(docs, rows, empty):
     assert passages.remove_passages(empty).count() == 0
 
 
+def test_passages_are_extended_until_none_repeats(spark, empty):
+    shared = [f"w{i}" for i in range(30)]
+    texts = {1: ["a", *shared, "b"], 2: ["c", "d", *shared], 3: [*shared[:9], "e"], 4: ["f"] * 3}
+    table = spark.createDataFrame([(i, " ".join(w)) for i, w in texts.items()], "doc_id long, text string")
+    got = collections.Counter()
+    for r in passages.longer_passages(table, 4).collect():
+        got[r.width] += len(r.places)
+    for width in (4, 8, 16, 32):
+        seen = collections.Counter(tuple(w[k:k + width]) for w in texts.values() for k in range(len(w) - width + 1))
+        assert got[width] == sum(n for n in seen.values() if n > 1)
+    assert passages.longer_passages(empty).count() == 0
+
+
 def test_line_groups_keep_the_first(spark, empty):
     shared = "\n".join(f"shared line {i} with words" for i in range(12))
     rows = [(i, "\n".join(f"own {i} {k}" for k in range(i)) + "\n" + shared + f"\nend {i}") for i in range(1, 6)]
