@@ -1,113 +1,85 @@
 """Remove groups of lines that occur in several places of a corpus.
 
-Each text is cut into chunks of lines where the rolling hash of the last
-``ROLL`` line hashes falls on a boundary value.  Boundaries so depend on nearby
-lines alone, and a passage that moved to another place or another document is
-cut alike.  Chunks with at least ``MIN_LINES`` non-blank lines are compared over
-the whole corpus by digest, then byte by byte, and all but the first (by id,
-then place) are removed.
-
-Chunks travel as digests; only those that repeat are fetched as text.  Rows with
-a NULL id or NULL text stay as they are and are compared with nothing.  Rows
-that repeat an id have their common chunks kept.  Blank lines belong to the
-chunk around them.
+A group is at least ``MIN_LINES`` neighbouring non-blank lines with the blank
+lines between them.  Every smallest group of every text is compared over the
+whole corpus by a cryptographic digest of its bytes, and all but the first (by id,
+then place) are removed.  A longer group consists of smallest ones, so it goes whole,
+wherever it begins and ends.  Each line that goes has an equal one before it
+that stays.  Where a text repeats a group so closely that the copy overlaps the
+first one, the first one stays whole.
+
+Groups travel as digests of 256 bits, for which no two different inputs are
+known.  Rows with a NULL id or NULL text stay as they are and are compared with
+nothing.  Rows that repeat an id have their common groups kept.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlens.llm.hashing import hashes, windows
 from breachlens.session import written
 from breachlens.sources.tables import read_table
 
-ROLL = 2
-EVERY = 3
 MIN_LINES = 2
 
 
-def chunks(text: bytes) -> list[tuple[int, int, bytes]]:
-    """Chunks of a text as (first line, end line, bytes); together they are the whole text."""
+def groups(text: bytes) -> list[tuple[int, int, bytes]]:
+    """Every run of ``MIN_LINES`` non-blank lines of a text as (first line, end line, bytes)."""
     lines = text.split(b"\n")
-    cut = np.flatnonzero(windows(hashes(lines), ROLL) % np.uint64(EVERY) == 0) + ROLL
-    ends = [*(int(x) for x in cut if x < len(lines)), len(lines)]
-    return [(a, b, b"\n".join(lines[a:b])) for a, b in zip([0, *ends], ends)]
-
-
-def _counts(part: bytes) -> bool:
-    return sum(bool(line.strip()) for line in part.split(b"\n")) >= MIN_LINES
+    full = [i for i, line in enumerate(lines) if line.strip()]
+    return [(a, b + 1, b"\n".join(lines[a:b + 1])) for a, b in zip(full, full[MIN_LINES - 1:])]
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     import hashlib
 
     for batch in batches:
-        ids, firsts, digests = [], [], []
+        ids, firsts, ends, digests = [], [], [], []
         for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            for first, _, part in chunks(text.as_py()):
-                if _counts(part):
-                    ids.append(doc)
-                    firsts.append(first)
-                    digests.append(hashlib.blake2b(part, digest_size=16).digest())
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(firsts, pa.int32()),
-                                          pa.array(digests, pa.binary())], names=["doc_id", "first", "digest"])
-
-
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Bytes of the chunks that begin at the wanted lines."""
-    for batch in batches:
-        ids, firsts, parts = [], [], []
-        for doc, text, wanted in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2).to_pylist()):
-            wanted = set(wanted)
-            for first, _, part in chunks(text.as_py()):
-                if first in wanted:
-                    ids.append(doc)
-                    firsts.append(first)
-                    parts.append(part)
-        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(firsts, pa.int32()),
-                                          pa.array(parts, pa.binary())], names=["doc_id", "first", "part"])
+            for first, end, part in groups(text.as_py()):
+                ids.append(doc)
+                firsts.append(first)
+                ends.append(end)
+                digests.append(hashlib.blake2b(part, digest_size=32).digest())
+        yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(firsts, pa.int32()), pa.array(ends, pa.int32()),
+                                          pa.array(digests, pa.binary())], names=["doc_id", "first", "end", "digest"])
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Texts without the chunks that begin at the given lines."""
+    """Texts without the given ranges of lines."""
     for batch in batches:
-        texts, lines, removed = [], [], []
+        texts, counts, removed = [], [], []
         for text, drop in zip(batch.column("_text"), batch.column("_drop").to_pylist()):
-            text, drop = text.as_py(), set(drop or ())
-            parts = chunks(text) if text is not None else []
-            lines.append(parts[-1][1] if parts else 0)
-            removed.append(sum(b - a for a, b, _ in parts if a in drop))
-            texts.append(None if text is None else text.decode() if not drop
-                         else b"\n".join(p for a, _, p in parts if a not in drop).decode())
+            text = text.as_py()
+            lines = [] if text is None else text.split(b"\n")
+            gone = {i for x in drop or () for i in range(x["begin"], min(x["end"], len(lines)))}
+            counts.append(len(lines))
+            removed.append(len(gone))
+            texts.append(None if text is None else b"\n".join(x for i, x in enumerate(lines) if i not in gone).decode())
         names = [n for n in batch.schema.names if n not in ("_text", "_drop")]
         yield pa.RecordBatch.from_arrays(
-            [*(batch.column(n) for n in names), pa.array(texts, pa.string()), pa.array(lines, pa.int64()),
+            [*(batch.column(n) for n in names), pa.array(texts, pa.string()), pa.array(counts, pa.int64()),
              pa.array(removed, pa.int64())], names=[*names, "text", "n_lines", "n_removed_lines"])
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) without repeated chunks; adds or replaces n_lines and n_removed_lines."""
+    """``docs`` (doc_id, text, ...) without repeated groups; adds or replaces n_lines and n_removed_lines."""
     docs = docs.drop("n_lines", "n_removed_lines")
     texts = docs.where("doc_id is not null and text is not null").select(
         F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    found = written(texts.mapInArrow(_digests, "doc_id long, first int, digest binary"), "chunks")
+    found = written(texts.mapInArrow(_digests, "doc_id long, first int, end int, digest binary"), "line-groups")
     place = F.struct("doc_id", "first")
     repeated = (found.groupBy("digest").agg(F.min(place).alias("kept"), F.max(place).alias("last"))
                 .where("kept <> last").select("digest", "kept"))
-    members = written(found.join(repeated, "digest"), "repeated-chunks")
-    wanted = members.groupBy("doc_id").agg(F.collect_set("first").alias("wanted"))
-    parts = written(texts.join(wanted, "doc_id").mapInArrow(_fetch, "doc_id long, first int, part binary"), "chunk-bytes")
-    # Byte comparison of every later chunk with the first one of its digest.
-    later = members.where(place != F.col("kept"))
-    first = members.where(place == F.col("kept")).select("digest", "doc_id", "first").distinct() \
-        .join(parts.distinct(), ["doc_id", "first"]).select("digest", F.col("part").alias("original"))
-    drop = (later.join(parts, ["doc_id", "first"]).join(first, "digest").where("part = original")
-            .groupBy("doc_id").agg(F.collect_set("first").alias("_drop")))
+    later = found.join(repeated, "digest").where(place != F.col("kept"))
+    # A copy that overlaps the first one goes from where that ends.
+    begin = F.when(F.col("kept.doc_id") == F.col("doc_id"), F.greatest("first", F.col("kept.first") + F.col("end") - F.col("first"))) \
+        .otherwise(F.col("first"))
+    drop = later.groupBy("doc_id").agg(F.collect_set(F.struct(begin.alias("begin"), "end")).alias("_drop"))
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(*others, F.col("text").cast("binary").alias("_text")).join(drop, "doc_id", "left").select(
         *others, "_text", "_drop")

@@ -108,10 +108,30 @@ def test_line_groups_keep_the_first(spark, empty):
     assert out[1].text == rows[0][1] and out[6].text is None and out[None].text == shared
     for i, text in rows[1:]:
         left = out[i].text.split("\n")
-        assert out[i].n_removed_lines >= 6 and len(left) + out[i].n_removed_lines == out[i].n_lines
+        assert out[i].n_removed_lines == 12 and len(left) + out[i].n_removed_lines == out[i].n_lines
         assert [x for x in text.split("\n") if x in left] == left and f"own {i} 0" in left
     assert lines.remove_repeated_lines(empty).count() == 0
-    assert b"\n".join(p for *_, p in lines.chunks(shared.encode())) == shared.encode()
+
+
+def test_short_line_groups_go_whole(spark):
+    rng = random.Random(8)
+    pool = [[f"group {g} line {k}" for k in range(2 + g % 3)] for g in range(30)]
+    pool[3].insert(1, " ")
+    texts = [[f"own {i} start"] + [x for g in rng.sample(pool, 4) for x in [*g, f"own {i} {g[0]}"]] for i in range(40)]
+    texts += [["same"] * 5, ["a", "b"] * 3, ["own 0 start"], ["own 1 start", "", "alone"]]
+    got = _by_id(lines.remove_repeated_lines(spark.createDataFrame(
+        [(i, "\n".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(3)))
+    seen = set()
+    for i, text in enumerate(texts[:40]):
+        left, at = [], 0
+        while at < len(text):
+            group = next((g for g in pool if text[at:at + len(g)] == g), [text[at]])
+            if len(group) == 1 or tuple(group) not in seen:
+                left += group
+            seen.add(tuple(group))
+            at += len(group)
+        assert got[i].text.split("\n") == left
+    assert [got[i].text for i in range(40, 44)] == ["same\nsame", "a\nb", "own 0 start", "own 1 start\n\nalone"]
 
 
 def test_benchmark_passages_match_every_window(spark, docs, rows, empty):
