@@ -1,22 +1,25 @@
-"""Score texts with a word-bigram model kept as an Elias-Fano trie in memory-mapped files.
+"""Score texts with a word-trigram model kept as an Elias-Fano trie in memory-mapped files.
 
-The trie has two levels, cut into shards by the hash of the first word.  The
+The trie has three levels, cut into shards by the hash of the first word.  The
 first level lists the words with their counts.  Each word has a pointer to its
-successors in the second level; these pointers only grow, and Elias-Fano coding
-stores them in a few bits each.  A successor holds 32 bits of its word's hash
-and its probability in 8 bits.  Looking up a pair searches only the successors
-of its first word.
-
-Counts cover all training rows and are summed by Spark.  The second level keeps
-pairs seen at least ``MIN_COUNT`` times.  Pairs whose words are rarer than that
-cannot qualify and are never counted.  Each shard's files are written to the
+successors in the second level, and each of these pairs has one to its own
+successors in the third.  The pointers only grow, and Elias-Fano coding stores
+them in a few bits each.  A successor holds 32 bits of its word's hash and its
+probability in 8 bits.  Looking up a word searches only the successors of the
+words before it.
+
+Counts cover all training rows, and every pair and triple is kept, however rare.
+Tasks send the triples of each shard as packed arrays, since a row for each
+would cost more than the counting.  Each shard's files are written to the
 shared checkpoint folder by one task.  Tasks that score texts map them from
 there, or from a private copy where the folder is not a mounted one, so texts
 are not shuffled.
 
-The probability of a word w after v is the discounted share of (v, w) among v's
-occurrences, plus what the discounts leave times the add-one probability of w.
-The first word of a text has the add-one probability alone.
+The probability of a word w after u and v is the discounted share of (u, v, w)
+among (u, v)'s occurrences, plus what the discounts leave times the probability
+of w after v.  That is made in the same way from the pairs and the add-one
+probability of w.  The first word of a text has the add-one probability alone,
+the second one that after the first.
 
 Words are split at ASCII white space, A-Z in lower case, and every text ends
 with one end token.  NULL is an empty text.  Without training rows every word is
@@ -42,8 +45,7 @@ from breachlens.session import scratch_folder, written
 from breachlens.sources.tables import read_table
 
 DISCOUNT = 0.75
-MIN_COUNT = 2
-SHARD_WORDS = 1_000_000
+SHARD_TOKENS = 2_000_000
 END = hashes([b"\n"])  # no word holds a line end
 SAMPLE = 32
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -90,6 +92,26 @@ def decode(code: dict[str, np.ndarray], at: np.ndarray) -> np.ndarray:
     return ((byte * 8 + _SELECT[current, left] - at) << 8) + code["low"][at]
 
 
+def search(successors: np.ndarray, begin: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Places of the wanted words, each within its own sorted range of successors; -1 where missing."""
+    low, high, active = begin.copy(), end.copy(), np.flatnonzero(begin < end)
+    while len(active):
+        middle = (low[active] + high[active]) >> 1
+        less = successors[middle] < wanted[active]
+        low[active[less]] = middle[less] + 1
+        high[active[~less]] = middle[~less]
+        active = active[low[active] < high[active]]
+    inside = np.flatnonzero(low < end)
+    inside = inside[successors[low[inside]] == wanted[inside]]
+    places = np.full(len(low), -1, np.int64)
+    places[inside] = low[inside]
+    return places
+
+
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, starts) if len(starts) else values[:0]
+
+
 def _store(folder: str, name: str, array: np.ndarray) -> None:
     """Write an array as a whole: a repeated or competing task leaves the same file."""
     system, path = fs.FileSystem.from_uri(folder)
@@ -130,6 +152,10 @@ class Model:
             self._open[key] = _map(self.folder, key)
         return self._open[key]
 
+    def pointers(self, level: int, shard: int) -> dict[str, np.ndarray]:
+        """The code of the pointers into a level."""
+        return {k: self.level(f"{k}{level}", shard) for k in ("low", "high", "sample")}
+
     def shards(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """Each shard with the places of its words, of sorted ``words``."""
         cuts = np.searchsorted(words >> np.uint64(64 - self.bits), np.arange((1 << self.bits) + 1, dtype=np.uint64))
@@ -162,30 +188,27 @@ class Model:
         order = np.flatnonzero(follows & (places[previous] >= 0))
         order = order[np.argsort(previous[order], kind="stable")]
         cut = np.searchsorted(previous[order], np.arange(len(words) + 1))
+        share, rest = np.zeros(len(tokens)), np.ones(len(tokens))  # of the third level
         for shard, here in self.shards(words):
             at = order[cut[here[0]]:cut[here[-1] + 1]]
             if not len(at):
                 continue
-            code = {k: self.level(k, shard) for k in ("low", "high", "sample")}
+            code = self.pointers(2, shard)
             known = here[places[here] >= 0]
             low, high = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
             low[known], high[known] = decode(code, places[known]), decode(code, places[known] + 1)
             first = previous[at]
-            begin, end = low[first], high[first]
-            wanted = tokens[at].astype(np.uint32)
-            successors = self.level("successors", shard)
-            stop, active = end.copy(), np.flatnonzero(begin < end)
-            while len(active):  # binary search among each context's own successors
-                middle = (begin[active] + end[active]) >> 1
-                less = successors[middle] < wanted[active]
-                begin[active[less]] = middle[less] + 1
-                end[active[~less]] = middle[~less]
-                active = active[begin[active] < end[active]]
-            hit = np.flatnonzero(begin < stop)
-            hit = hit[successors[begin[hit]] == wanted[hit]]
-            rest = _VALUES[self.level("rest", shard)[places[first]]]
-            chance[at] = rest * base[at]
-            chance[at[hit]] += _VALUES[self.level("shares", shard)[begin[hit]]]
+            pair = search(self.level("successors2", shard), low[first], high[first], tokens[at].astype(np.uint32))
+            chance[at] = _VALUES[self.level("rest2", shard)[places[first]]] * base[at]
+            at, pair = at[pair >= 0], pair[pair >= 0]
+            chance[at] += _VALUES[self.level("shares2", shard)[pair]]
+            more = np.append(follows, False)[at + 1]
+            at, pair = at[more] + 1, pair[more]
+            code = self.pointers(3, shard)
+            triple = search(self.level("successors3", shard), decode(code, pair), decode(code, pair + 1), tokens[at].astype(np.uint32))
+            rest[at] = _VALUES[self.level("rest3", shard)[pair]]
+            share[at[triple >= 0]] = _VALUES[self.level("shares3", shard)[triple[triple >= 0]]]
+        chance = share + rest * chance
         add = lambda x: np.add.reduceat(x, begins) if len(begins) else np.empty(0)
         return add((counts[number] > 0).astype(np.int64)), add(np.log10(base)), add(np.log10(chance))
 
@@ -201,7 +224,7 @@ def train(texts: DataFrame) -> Model:
 
     words = written(texts.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     distinct, total = words.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
-    bits = max(1, (distinct // SHARD_WORDS).bit_length())
+    bits = max(1, (total // SHARD_TOKENS).bit_length())
     folder = scratch_folder(texts.sparkSession, "ngrams")
     model = Model(folder, bits, total, distinct)
     shard = F.shiftrightunsigned("word", 64 - bits)
@@ -221,45 +244,64 @@ def train(texts: DataFrame) -> Model:
     rows = words.select(shard.alias("_g"), "word", "n").unionByName(every.withColumn("n", F.lit(None).cast("long")))
     rows.repartition("_g").sortWithinPartitions("_g").mapInArrow(first_level, "shard long").agg(F.count("*")).first()
 
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             found, sizes = tokens(batch.column(0))
             known, number = np.unique(found, return_inverse=True)
-            often = (model.find(known)[0] >= MIN_COUNT)[number]
-            inside = np.ones(len(found), bool)
+            inside = np.ones(len(found) + 1, bool)
             inside[np.cumsum(sizes) - sizes] = False
-            at = np.flatnonzero(inside[1:] & often[1:] & often[:-1])
-            pair, n = np.unique((number[at].astype(np.uint64) << np.uint64(32)) | number[at + 1].astype(np.uint64), return_counts=True)
+            at = np.flatnonzero(inside[1:-1])
+            pair, which = np.unique((number[at].astype(np.uint64) << np.uint64(32)) | number[at + 1].astype(np.uint64), return_inverse=True)
+            third = np.append(number, 0)[at + 2].astype(np.uint64)
+            third[found[at + 1] == END[0]] = 0  # nothing follows the end
+            triple, n = np.unique((which.astype(np.uint64) << np.uint64(32)) | third, return_counts=True)
+            pair = pair[triple >> np.uint64(32)]
+            word, after = known[pair >> np.uint64(32)], known[pair & np.uint64(0xFFFFFFFF)]
+            third = np.where(after == END[0], 0, known[triple & np.uint64(0xFFFFFFFF)]).astype(np.uint32)
+            parts = [word, after.astype(np.uint32), third, n.astype(np.uint32)]
+            cuts = [(g, here[0], here[-1] + 1) for g, here in model.shards(word)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(known[pair >> np.uint64(32)].view(np.int64)),
-                 pa.array(known[pair & np.uint64(0xFFFFFFFF)].astype(np.uint32).view(np.int32)), pa.array(n)],
-                names=["word", "next", "n"])
-
-    pairs = (texts.mapInArrow(count_pairs, "word long, next int, n long").groupBy("word", "next")
-             .agg(F.sum("n").alias("n")).where(F.col("n") >= MIN_COUNT))
-
-    def second_level(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                [pa.array([g for g, *_ in cuts], pa.int64()),
+                 *(pa.array([part[a:b].tobytes() for _, a, b in cuts], pa.binary()) for part in parts)],
+                names=["_g", "word", "next", "third", "n"])
+
+    def store_level(level: int, g: int, context: np.ndarray, after: np.ndarray, share: np.ndarray, contexts: int) -> None:
+        for name, part in encode(np.concatenate([[0], np.cumsum(np.bincount(context, minlength=contexts))])).items():
+            _store(folder, f"{name}{level}-{g}", part)
+        _store(folder, f"successors{level}-{g}", after)
+        _store(folder, f"shares{level}-{g}", quantised(share))
+        # What the stored shares leave, so that probabilities sum to one.
+        given = np.bincount(context, weights=_VALUES[quantised(share)], minlength=contexts)
+        _store(folder, f"rest{level}-{g}", quantised(np.clip(1 - given, 1e-6, 1)))
+
+    def upper_levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "_g"):
             groups = table.column("_g").to_numpy()
             for g in np.unique(groups):
                 rows = table.filter(pa.array(groups == g)).drop_null()
+                word, after, third, n = (np.frombuffer(b"".join(rows.column(name).to_pylist()), kind) for name, kind in (
+                    ("word", np.uint64), ("next", np.uint32), ("third", np.uint32), ("n", np.uint32)))
                 known, counts = model.level("words", g), model.level("counts", g)
-                first = np.searchsorted(known, rows.column("word").to_numpy().view(np.uint64))
-                after, n = rows.column("next").to_numpy().view(np.uint32), rows.column("n").to_numpy()
-                order = np.lexsort((after, first))
-                first, share = first[order], (n[order] - DISCOUNT) / counts[first[order]]
-                for name, part in encode(np.concatenate([[0], np.cumsum(np.bincount(first, minlength=len(known)))])).items():
-                    _store(folder, f"{name}-{g}", part)
-                _store(folder, f"successors-{g}", after[order])
-                _store(folder, f"shares-{g}", quantised(share))
-                # What the stored shares leave, so that probabilities sum to one.
-                given = np.bincount(first, weights=_VALUES[quantised(share)], minlength=len(known))
-                _store(folder, f"rest-{g}", quantised(np.clip(1 - given, 1e-6, 1)))
+                pair = (np.searchsorted(known, word).astype(np.uint64) << np.uint64(32)) | after
+                order = np.lexsort((third, pair))
+                pair, third, n = pair[order], third[order], n[order].astype(np.int64)
+                new = np.ones(len(pair), bool)
+                new[1:] = (pair[1:] != pair[:-1]) | (third[1:] != third[:-1])
+                pair, third, n = pair[new], third[new], _sums(n, np.flatnonzero(new))
+                new = np.ones(len(pair), bool)
+                new[1:] = pair[1:] != pair[:-1]
+                which, pair, together = np.cumsum(new) - 1, pair[new], _sums(n, np.flatnonzero(new))
+                first, after = (pair >> np.uint64(32)).astype(np.int64), pair.astype(np.uint32)
+                store_level(2, g, first, after, (together - DISCOUNT) / counts[first], len(known))
+                goes_on = after[which] != END.astype(np.uint32)[0]
+                which = which[goes_on]
+                store_level(3, g, which, third[goes_on], (n[goes_on] - DISCOUNT) / together[which], len(pair))
             yield pa.RecordBatch.from_arrays([pa.array(np.unique(groups))], names=["shard"])
 
-    rows = pairs.select(shard.alias("_g"), "word", "next", "n").unionByName(
-        every.withColumns({"next": F.lit(None).cast("int"), "n": F.lit(None).cast("long")}))
-    rows.repartition("_g").sortWithinPartitions("_g").mapInArrow(second_level, "shard long").agg(F.count("*")).first()
+    parts = {name: F.lit(None).cast("binary") for name in ("word", "next", "third", "n")}
+    rows = texts.mapInArrow(count_triples, "_g long, word binary, next binary, third binary, n binary").unionByName(
+        every.select("_g").withColumns(parts))
+    rows.repartition("_g").sortWithinPartitions("_g").mapInArrow(upper_levels, "shard long").agg(F.count("*")).first()
     return model
 
 

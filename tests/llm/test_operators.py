@@ -195,14 +195,18 @@ def test_scores_match_a_plain_model(docs, rows, empty):
     model = ngrams.train(docs)
     assert (model.total, model.distinct) == (total, distinct)
     got = _by_id(ngrams.score(docs, model))
-    twos = {k: n for k, n in collections.Counter(p for t in texts for p in zip(t, t[1:])).items() if n > 1}
+    twos = collections.Counter(p for t in texts for p in zip(t, t[1:]))
+    threes = collections.Counter(p for t in texts for p in zip(t, t[1:], t[2:]))
     given = collections.Counter()
-    for (v, _), n in twos.items():
-        given[v] += (n - ngrams.DISCOUNT) / ones[v]
+    for several, fewer in ((twos, {(w,): n for w, n in ones.items()}), (threes, twos)):
+        for words, n in several.items():
+            given[words[:-1]] += (n - ngrams.DISCOUNT) / fewer[words[:-1]]
     for (i, *_), t in zip(rows, texts):
         single = [(ones[w] + 1) / (total + distinct + 1) for w in t]
-        full = [single[0]] + [max(0, twos.get(p, 0) - ngrams.DISCOUNT) / ones[p[0]] + (1 - given[p[0]]) * s
+        full = [single[0]] + [(twos[p] - ngrams.DISCOUNT) / ones[p[0]] + (1 - given[p[:1]]) * s
                               for p, s in zip(zip(t, t[1:]), single[1:])]
+        full[2:] = [(threes[p] - ngrams.DISCOUNT) / twos[p[:2]] + (1 - given[p[:2]]) * s
+                    for p, s in zip(zip(t, t[1:], t[2:]), full[2:])]
         assert (got[i].n_tokens, got[i].n_known) == (len(t), len(t))
         assert math.isclose(got[i].base_score, sum(map(math.log10, single)), abs_tol=1e-6)
         assert abs(got[i].score - sum(map(math.log10, full))) < 0.05 * len(t)
