@@ -4,12 +4,15 @@ The texts are indexed where they lie: each batch of a Spark partition is a shard
 that stores, for every term of the benchmark, the places where it occurs.  A
 benchmark window of ``WINDOW`` words is looked up by intersecting the shard's
 lists from its rarest term on, each list moved by the term's offset, until all
-terms agree (exact phrase) or no place is left.  Windows whose rarest terms
-merely lie within ``slack`` words of their places are proximity matches.
+terms agree (exact phrase) or no place is left.  Where all but ``NEAR_MISSING`` of
+a window's ``NEAR_TERMS`` rarest terms lie within ``slack`` words of their places,
+the window is a proximity match.  These terms are the rarest in all texts, so
+matches don't depend on how the texts are partitioned.  Windows of at most
+``NEAR_TERMS`` words have no proximity matches.
 
 Only the benchmark travels.  It is sent in blocks of at most ``BLOCK_WORDS``
-words, so a benchmark of any size is checked whole, one pass over the texts for
-each block.
+words, so a benchmark of any size is checked whole.  For each block, one pass
+over the texts counts the terms and another one finds the matches.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII,
 with A-Z in lower case.  An item with fewer words than a window is one window.
@@ -34,8 +37,8 @@ from breachlens.sources.tables import read_table
 WINDOW = 13
 BLOCK_WORDS = 1_000_000
 SLACK = 5
-#: How many of a window's rarest terms a proximity match needs.
-NEAR_TERMS = 5
+#: How many of a window's rarest terms a proximity match looks at, and how many of them it may lack.
+NEAR_TERMS, NEAR_MISSING = 5, 1
 MATCHES = "array<struct<item:string,start:int,end:int>>"
 
 _SPLIT = bytes(c + 32 if 65 <= c <= 90 else c if c > 127 or chr(c).isalnum() else 32 for c in range(256))
@@ -58,6 +61,11 @@ class Phrases:
                 by_window[ids[at:at + width]].add(item)
         self.windows = sorted(by_window)
         self.items = [sorted(by_window[w]) for w in self.windows]
+        self.rarest: list[list[int]] = []
+
+    def rank(self, counts: dict[int, int]) -> None:
+        """Choose each window's rarest terms, as places in it, by the terms' counts in all texts."""
+        self.rarest = [sorted(range(len(w)), key=lambda i: counts.get(w[i], 0))[:NEAR_TERMS] for w in self.windows]
 
 
 class Shard:
@@ -82,35 +90,48 @@ class Shard:
     def list(self, term: int) -> np.ndarray:
         return self.places[self.starts[term]:self.starts[term + 1]]
 
-    def find(self, window: tuple[int, ...], slack: int = 0, needed: int | None = None) -> np.ndarray:
-        """Where the window begins; with slack, where ``needed`` of its rarest terms lie near their places."""
-        order = sorted(range(len(window)), key=lambda i: self.counts[window[i]])[:needed]
+    def find(self, window: tuple[int, ...]) -> np.ndarray:
+        """Where the window begins."""
+        order = sorted(range(len(window)), key=lambda i: self.counts[window[i]])
         at = self.list(window[order[0]]) - order[0]
         for offset in order[1:]:
             if not len(at):
                 break
             places = self.list(window[offset])
-            next_one = np.searchsorted(places, at + offset - slack)
+            next_one = np.searchsorted(places, at + offset)
             inside = next_one < len(places)
-            at = at[inside][places[next_one[inside]] <= at[inside] + offset + slack]
+            at = at[inside][places[next_one[inside]] == at[inside] + offset]
         return at
 
+    def near(self, window: tuple[int, ...], rarest: list[int], slack: int) -> np.ndarray:
+        """Places of a rare term that has enough of the others near their places."""
+        found = []
+        for lead in rarest[:NEAR_MISSING + 1]:  # one of these is there in every match
+            at = self.list(window[lead])
+            missing = np.zeros(len(at), np.int64)
+            for offset in rarest:
+                if offset == lead or not len(at):
+                    continue
+                places, wanted = self.list(window[offset]), at + offset - lead
+                missing += np.searchsorted(places, wanted - slack) == np.searchsorted(places, wanted + slack, side="right")
+                at, missing = at[missing <= NEAR_MISSING], missing[missing <= NEAR_MISSING]
+            found.append(at)
+        return np.concatenate(found)
+
 
 def _matches(phrases: Phrases, texts: list[list[bytes]], slack: int) -> tuple[list[list], list[list]]:
     """Exact matches (item, start, end), joined where they touch, and items near by, for each text."""
     shard = Shard(texts, phrases)
     exact, near = [defaultdict(list) for _ in texts], [set() for _ in texts]
-    for window, items in zip(phrases.windows, phrases.items):
-        if not all(shard.counts[t] for t in window):
-            continue
-        at = shard.find(window)
-        for begin, text in zip(at, np.searchsorted(shard.begins, at, side="right") - 1):
-            start = int(begin - shard.begins[text])
-            for item in items:
-                exact[text][item].append((start, start + len(window)))
-        if slack and len(window) > NEAR_TERMS:
-            close = np.unique(np.searchsorted(shard.begins, np.maximum(shard.find(window, slack, NEAR_TERMS), 0), side="right") - 1)
-            for text in close:
+    for window, items, rarest in zip(phrases.windows, phrases.items, phrases.rarest):
+        if all(shard.counts[t] for t in window):
+            at = shard.find(window)
+            for begin, text in zip(at, np.searchsorted(shard.begins, at, side="right") - 1):
+                start = int(begin - shard.begins[text])
+                for item in items:
+                    exact[text][item].append((start, start + len(window)))
+        if slack and len(window) > NEAR_TERMS and sum(shard.counts[window[i]] > 0 for i in rarest) >= NEAR_TERMS - NEAR_MISSING:
+            for text in np.unique(np.searchsorted(shard.begins, shard.near(window, rarest, slack), side="right") - 1):
                 near[text].update(items)
     out = []
     for by_item in exact:
@@ -135,6 +156,19 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str, bytes]]]:
         yield [(r.item, bytes(r.text)) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == i).collect()]
 
 
+def _term_counts(texts: DataFrame, phrases: Phrases) -> dict[int, int]:
+    """How often each term of the phrases occurs in all rows of (text)."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            words = chain.from_iterable(tokens(x.as_py()) for x in batch.column("text").cast(pa.binary()))
+            found = np.fromiter(map(phrases.terms.get, words, repeat(-1)), np.int64)
+            seen, n = np.unique(found[found >= 0], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n)], names=["term", "n"])
+
+    # At most one row for each term of the block.
+    return {r.term: r.n for r in texts.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect()}
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, slack: int = SLACK) -> DataFrame:
     """Benchmark passages in every row of ``docs`` (text, ...).
 
@@ -148,6 +182,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, sl
                             "near_items": F.array().cast("array<string>")})
     for items in _blocks(benchmark):
         phrases = Phrases(items, width)
+        phrases.rank(_term_counts(docs.select("text"), phrases) if slack else {})
 
         def look(batches: Iterator[pa.RecordBatch], phrases: Phrases = phrases) -> Iterator[pa.RecordBatch]:
             for batch in slices(batches, "text"):

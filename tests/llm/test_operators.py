@@ -155,6 +155,18 @@ def test_benchmark_passages_match_every_window(spark, docs, rows, empty):
     assert decontaminate.find_passages(empty, empty.selectExpr("doc_id item_id", "text")).count() == 0
 
 
+def test_edited_passages_are_found_in_any_partitioning(spark):
+    words = [f"b{i}" for i in range(20)]
+    texts = ["nothing of the benchmark", " ".join([*words[:10], "replaced", *words[11:]]), "between the two", " ".join(words[9:]),
+             " ".join(words[:9] * 3), "b10 alone"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    item = spark.createDataFrame([(7, " ".join(words))], "item_id long, text string")
+    for n in (1, 2, 6):
+        got = _by_id(decontaminate.find_passages(table.coalesce(1) if n == 1 else table.repartition(n), item))
+        assert {i: r.near_items for i, r in got.items()} == {0: [], 1: ["7"], 2: [], 3: ["7"], 4: [], 5: []}
+        assert not any(r.matches for r in got.values())
+
+
 def test_mix_meets_targets(spark, docs, empty):
     rows = [(i, " ".join(["word"] * (1 + i % 40)), "big" if i % 3 else ("small" if i % 2 else None)) for i in range(3000)]
     table = spark.createDataFrame(rows, "doc_id long, text string, source string")
