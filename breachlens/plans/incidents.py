@@ -188,14 +188,18 @@ def source_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 UNKNOWN_VICTIMS = ("", "undisclosed organization", "undisclosed", "unknown", "n/a", "nan")
 
 
+def known_victim(entity: Column) -> Column:
+    """Whether a name tells who the victim is."""
+    return ~F.lower(F.trim(F.coalesce(entity, F.lit("")))).isin(*UNKNOWN_VICTIMS)
+
+
 def dedup_incidents(rows: DataFrame) -> DataFrame:
     """One row per (entity, year, method_category): earliest source, then smallest row key.
 
     Incidents whose victim is unknown are all kept: a placeholder name says
     nothing about two incidents being the same.
     """
-    name = F.lower(F.trim(F.coalesce("entity", F.lit(""))))
-    own = F.when(name.isin(*UNKNOWN_VICTIMS), F.concat_ws("/", "source_id", "row_key", "row_sub"))
+    own = F.when(~known_victim(F.col("entity")), F.concat_ws("/", "source_id", "row_key", "row_sub"))
     keep = [c for c in CANONICAL if c not in ("entity", "year", "method_category")]
     best = keep_first(rows.withColumn("_own", own), ["entity", "year", "method_category", "_own"], ORDER,
                       keep=keep + ["row_key", "row_sub"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from breachlens.operators import metrics as M
 from breachlens.operators.sigmoid import fit_sigmoid
-from breachlens.session import scratch_folder
+from breachlens.session import scratch_folder, written
 from breachlens.sources.tables import read_table
 
 SMOOTH_EPS = 0.05
@@ -291,3 +291,56 @@ def platt_scaling(spark: SparkSession, base_dir: str, max_iter: int = 100,
                                    F.col("y_true").alias("y")), max_iter=max_iter, tol=tol)
     rows = [(m, a, b, n) for m, (a, b, n) in sorted(fitted.items())]
     return spark.createDataFrame(rows, "model string, a double, b double, n bigint")
+
+
+def weights_as_of(df: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
+    """(model, period, w): each model's ensemble weight for a period, from its predictions of earlier periods only.
+
+    A model whose earlier predictions have one class, or that has none, counts
+    with an average precision of 0.5.  Weights are not scaled to a sum of one.
+    """
+    periods = df.select("period").distinct()
+    counts = M.score_counts(df, ["model", "period"]).withColumnRenamed("period", "seen")
+    # One row for each period: a calendar-bounded range join.
+    earlier = counts.join(F.broadcast(periods), F.col("seen") < F.col("period")).groupBy("model", "period", "score").agg(
+        F.sum("pos").alias("pos"), F.sum("neg").alias("neg"))
+    rank = M.ranking_metrics(earlier, ["model", "period"])
+    known = rank.where("roc_auc is not null").select("model", "period", "average_precision")
+    every = df.select("model").distinct().crossJoin(F.broadcast(periods))  # models x periods
+    ap = F.coalesce("average_precision", F.lit(0.5))
+    return every.join(known, ["model", "period"], "left").select("model", "period", F.exp(ap / temperature).alias("w"))
+
+
+def forecasts_as_of(df: DataFrame) -> DataFrame:
+    """(forecaster, segment, period, y, p) for every period after the first.
+
+    Forecasters are the models, ``ensemble`` (weighted by what the models did in
+    earlier periods) and ``base_rate`` (the share of positive cases so far).
+    """
+    cases = df.groupBy("segment", "period", "model").agg(F.avg("y_prob").alias("p"), F.max("y_true").alias("y"))
+    cases = written(cases.withColumn("y", F.max("y").over(Window.partitionBy("segment", "period"))), "cases")
+    units = cases.groupBy("segment", "period").agg(F.max("y").alias("y"))
+    # One row for each period, bounded by the calendar.
+    totals = units.groupBy("period").agg(F.sum("y").alias("pos"), F.count(F.lit(1)).alias("n"))
+    before = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    rates = totals.select("period", (F.sum("pos").over(before) / F.sum("n").over(before)).alias("p")).where("p is not null")
+    later = cases.join(F.broadcast(rates.select("period")), "period")
+    weighted = later.join(F.broadcast(weights_as_of(df)), ["model", "period"]).groupBy("segment", "period").agg(
+        F.max("y").alias("y"), (F.sum(F.col("w") * F.col("p")) / F.sum("w")).alias("p"))
+    columns = ["forecaster", "segment", "period", "y", "p"]
+    return (later.withColumnRenamed("model", "forecaster").select(columns)
+            .union(weighted.withColumn("forecaster", F.lit("ensemble")).select(columns))
+            .union(units.join(F.broadcast(rates), "period").withColumn("forecaster", F.lit("base_rate")).select(columns)))
+
+
+def skill(forecasts: DataFrame) -> DataFrame:
+    """Per forecaster: cases, Brier score, and by what share that is better than the base rate's."""
+    scores = forecasts.groupBy("forecaster").agg(F.count(F.lit(1)).alias("n"), F.avg(F.pow(F.col("p") - F.col("y"), 2)).alias("brier"))
+    # One row for each forecaster.
+    base = F.max(F.when(F.col("forecaster") == "base_rate", F.col("brier"))).over(Window.partitionBy())
+    return scores.select("forecaster", "n", "brier", F.when(base > 0, 1 - F.col("brier") / base).alias("skill"))
+
+
+def ensemble_skill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the ensemble beats its single models and the base rate, with nothing learned from later periods."""
+    return skill(forecasts_as_of(predictions(spark, base_dir)))

@@ -8,8 +8,6 @@ by schema inference.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,20 +34,18 @@ def normalise_header(name: str, slash: bool = False) -> str:
     return out.replace("/", "_") if slash else out
 
 
-def read_csv_text(spark: SparkSession, path: str, sep: str = ",",
-                  encoding: str = "UTF-8", slash: bool = False,
-                  normalise: bool = True) -> DataFrame:
-    """Read a CSV export with a header; every column is text.
+def read_csv_text(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8",
+                  slash: bool = False) -> DataFrame:
+    """Read a CSV export (a file, or a folder of parts) with normalised headers; every column is text.
 
-    Quoted fields may hold separators and newlines.  Headers are normalised
-    unless ``normalise`` is false.
+    Quoted fields may hold separators, quotes and line breaks, so one file is one
+    task: large exports should come in parts.  A row with too few or too many
+    fields fails the read, as a quote left open would otherwise swallow rows
+    unnoticed.
     """
-    df = (spark.read.option("header", True).option("sep", sep)
-          .option("encoding", encoding).option("multiLine", True)
-          .option("escape", '"').option("inferSchema", False).csv(path))
-    if normalise:
-        df = df.toDF(*[normalise_header(c, slash) for c in df.columns])
-    return df
+    df = spark.read.csv(path, header=True, sep=sep, encoding=encoding, multiLine=True, escape='"', mode="FAILFAST",
+                        inferSchema=False)
+    return df.toDF(*[normalise_header(c, slash) for c in df.columns])
 
 
 def optional_column(df: DataFrame, name: str, default=None, dtype: str = "string"):
@@ -59,15 +55,6 @@ def optional_column(df: DataFrame, name: str, default=None, dtype: str = "string
     return F.lit(default).cast(dtype)
 
 
-def has_columns(df: DataFrame, names: list[str]) -> list[str]:
+def missing_columns(df: DataFrame, names: list[str]) -> list[str]:
     """The names in ``names`` that the table lacks."""
-    present = set(df.columns)
-    return [n for n in names if n not in present]
-
-
-_SAFE = re.compile(r"[^0-9A-Za-z_]")
-
-
-def safe_name(value: str) -> str:
-    """A column-name-safe form of a category value."""
-    return _SAFE.sub("_", value.lower())
+    return [n for n in names if n not in df.columns]
