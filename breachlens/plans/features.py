@@ -19,7 +19,7 @@ passes read the written copy.  Segments default to one segment ``all``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,12 +106,22 @@ def with_series_features(yr: DataFrame) -> DataFrame:
         "crypto_slope_x_vol": F.col("crypto_trend_slope") * F.col("log_records_total_roll3_std")})
 
 
-def with_label(yr: DataFrame) -> DataFrame:
-    """label = 1 when the flagged share is above the segment's median share."""
-    med = yr.groupBy("segment").agg(F.median("crypto_fraction").alias("_median"))
+def high_share() -> tuple[Column, Column]:
+    """The flagged share is above the segment's median share."""
+    return F.median("crypto_fraction"), F.col("crypto_fraction") > F.col("_threshold")
+
+
+def high_impact() -> tuple[Column, Column]:
+    """The records affected reach the 75th percentile of the segment's years."""
+    return F.percentile("total_records", 0.75), F.col("total_records") >= F.col("_threshold")
+
+
+def with_label(yr: DataFrame, target: Callable = high_share) -> DataFrame:
+    """label = 1 in the years of a segment that ``target`` (high_share or high_impact) marks."""
+    threshold, reached = target()
     # One row per segment: the broadcast side is bounded by the segment count.
-    j = yr.join(F.broadcast(med), "segment")
-    return j.withColumn("label", (F.col("crypto_fraction") > F.col("_median")).cast("int")).drop("_median")
+    j = yr.join(F.broadcast(yr.groupBy("segment").agg(threshold.alias("_threshold"))), "segment")
+    return j.withColumn("label", reached.cast("int")).drop("_threshold")
 
 
 def feature_columns(df: DataFrame, exclude: Sequence[str] = ()) -> list[str]:
@@ -139,11 +149,11 @@ def screen(df: DataFrame, cols: Sequence[str], min_spread: float = MIN_SPREAD,
     return [c for c in kept if c not in dropped]
 
 
-def raw_matrix(incidents: DataFrame, segment: Column | None = None) -> DataFrame:
+def raw_matrix(incidents: DataFrame, segment: Column | None = None, target: Callable = high_share) -> DataFrame:
     """Unscreened yearly matrix with the label, from a canonical incident table."""
     seg = segment if segment is not None else F.lit("all")
     yr = yearly_aggregates(incidents.withColumn("segment", seg))
-    return with_label(with_series_features(yr))
+    return with_label(with_series_features(yr), target)
 
 
 def written_copy(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
@@ -153,9 +163,10 @@ def written_copy(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def screened_matrix(spark: SparkSession, base_dir: str) -> tuple[DataFrame, list[str]]:
+def screened_matrix(spark: SparkSession, base_dir: str, segment: Column | None = None,
+                    target: Callable = high_share) -> tuple[DataFrame, list[str]]:
     """(matrix with key, label and kept features; kept feature names)."""
-    m = written_copy(spark, raw_matrix(I.canonical_table(spark, base_dir)), "features")
+    m = written_copy(spark, raw_matrix(I.canonical_table(spark, base_dir), segment, target), "features")
     kept = screen(m, feature_columns(m, TARGET_COLUMNS))
     return m.select(*KEY, "label", *kept), kept
 
@@ -165,6 +176,31 @@ def incident_feature_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return screened_matrix(spark, base_dir)[0]
 
 
+def segment_feature_matrix(spark: SparkSession, base_dir: str, target: Callable = high_share) -> DataFrame:
+    """One row per sector and year: label, by the sector's own threshold, and the screened features."""
+    return screened_matrix(spark, base_dir, F.col("sector"), target)[0]
+
+
+def latest_rows(matrix: DataFrame) -> DataFrame:
+    """The most recent row of each segment."""
+    best = matrix.groupBy("segment").agg(F.max_by(F.struct(*matrix.columns), "year").alias("row"))
+    return best.select("row.*")
+
+
+def latest_period_row(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per sector, the most recent row of the screened matrix: what a fitted model scores next."""
+    return latest_rows(segment_feature_matrix(spark, base_dir))
+
+
+def high_impact_years(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per year: records affected over all incidents, the 75th percentile of all years, and whether the year reaches it."""
+    totals = I.canonical_table(spark, base_dir).groupBy("year").agg(
+        F.count(F.lit(1)).alias("n_incidents"), F.coalesce(F.sum("records_affected"), F.lit(0.0)).alias("total_records"))
+    threshold, reached = high_impact()
+    rows = totals.crossJoin(F.broadcast(totals.agg(threshold.alias("_threshold"))))  # a single row
+    return rows.select("year", "n_incidents", "total_records", F.col("_threshold").alias("threshold"), reached.alias("high_impact"))
+
+
 def label_correlations(m: DataFrame, cols: Sequence[str]) -> DataFrame:
     """(feature, r, abs_r): Pearson correlation of each feature with the label."""
     pairs = pair_correlations(m.withColumn("label", F.col("label").cast("double")), ["label", *cols])

@@ -336,6 +336,19 @@ def flag_vs_rest(spark: SparkSession, base_dir: str) -> DataFrame:
                     F.round(100.0 * F.col("flagged") / F.col("total"), 2).alias("flagged_pct"))
 
 
+def records_by_flag(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per flag: incidents, those with a known number of records, and its minimum, quartiles and maximum.
+
+    Quartiles are known values whose rank is right to within a ten-thousandth of the rows.
+    """
+    value = F.col("records_affected")
+    quartiles = F.percentile_approx(value, [0.25, 0.5, 0.75], 10_000)
+    g = canonical_table(spark, base_dir).groupBy("is_crypto").agg(
+        F.count(F.lit(1)).alias("n"), F.count(value).alias("n_known"), F.min(value).alias("lowest"), quartiles.alias("q"),
+        F.max(value).alias("highest"))
+    return g.select("is_crypto", "n", "n_known", "lowest", *[F.col("q")[i].alias(f"q{25 * (i + 1)}") for i in range(3)], "highest")
+
+
 def incident_source_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source: canonical rows read, rows kept by de-duplication, flagged rows kept,
     and the year range kept; sources that lose every row still appear."""
