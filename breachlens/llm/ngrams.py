@@ -46,6 +46,8 @@ from breachlens.sources.tables import read_table
 
 DISCOUNT = 0.75
 SHARD_TOKENS = 2_000_000
+#: Bytes of text that a task scores at once, about; it then goes through the model shard by shard.
+SLICE = 6_000_000
 END = hashes([b"\n"])  # no word holds a line end
 SAMPLE = 32
 _BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little")
@@ -124,16 +126,17 @@ def _store(folder: str, name: str, array: np.ndarray) -> None:
     system.move(part, f"{path}/{name}.npy")
 
 
-def _map(folder: str, name: str) -> np.ndarray:
-    """Memory-map a stored array."""
+def _local(folder: str, name: str) -> str | tempfile._TemporaryFileWrapper:
+    """Path of a stored array, or an open copy of it where its folder is not mounted."""
     system, path = fs.FileSystem.from_uri(folder)
     if isinstance(system, fs.LocalFileSystem):
-        return np.load(f"{path}/{name}.npy", mmap_mode="r")
-    with system.open_input_stream(f"{path}/{name}.npy") as source, tempfile.NamedTemporaryFile() as copy:
+        return f"{path}/{name}.npy"
+    copy = tempfile.NamedTemporaryFile()  # goes when the task's model does
+    with system.open_input_stream(f"{path}/{name}.npy") as source:
         while piece := source.read(1 << 24):
             copy.write(piece)
-        copy.flush()
-        return np.load(copy.name, mmap_mode="r")  # the file's name goes, its mapping stays
+    copy.flush()
+    return copy
 
 
 class Model:
@@ -141,16 +144,17 @@ class Model:
 
     def __init__(self, folder: str, bits: int, total: int, distinct: int):
         self.folder, self.bits, self.total, self.distinct = folder, bits, total, distinct
-        self._open: dict[str, np.ndarray] = {}
+        self._files: dict = {}
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_open": {}}
+        return self.__dict__ | {"_files": {}}
 
     def level(self, name: str, shard: int) -> np.ndarray:
+        """Memory-map a stored array, for as long as the caller keeps it."""
         key = f"{name}-{shard}"
-        if key not in self._open:
-            self._open[key] = _map(self.folder, key)
-        return self._open[key]
+        if key not in self._files:
+            self._files[key] = _local(self.folder, key)
+        return np.load(getattr(self._files[key], "name", self._files[key]), mmap_mode="r")
 
     def pointers(self, level: int, shard: int) -> dict[str, np.ndarray]:
         """The code of the pointers into a level."""
@@ -314,15 +318,15 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "_text"):
-            found, sizes = tokens(batch.column("_text"))
+        for batch in slices(batches, "text", SLICE):
+            found, sizes = tokens(batch.column("text"))
             known, base, full = model.score(found, sizes)
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in others), pa.array(sizes), pa.array(known, pa.int64()),
                  pa.array(base, pa.float64()), pa.array(full, pa.float64())],
                 names=[*others, "n_tokens", "n_known", "base_score", "score"])
 
-    rows = docs.select(*others, F.col("text").cast("binary").alias("_text"))
+    rows = docs.select(*others, F.col("text").cast("binary").alias("text"))
     schema = "".join(f"`{f.name}` {f.dataType.simpleString()}, " for f in docs.schema if f.name != "text")
     return rows.mapInArrow(run, f"{schema}n_tokens long, n_known long, base_score double, score double")
 
