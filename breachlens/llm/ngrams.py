@@ -46,7 +46,7 @@ from breachlens.sources.tables import read_table
 
 DISCOUNT = 0.75
 SHARD_TOKENS = 2_000_000
-#: Bytes of text that a task scores at once, about; it then goes through the model shard by shard.
+#: Bytes of text whose triples a task counts or scores at once, about.
 SLICE = 6_000_000
 END = hashes([b"\n"])  # no word holds a line end
 SAMPLE = 32
@@ -249,7 +249,7 @@ def train(texts: DataFrame) -> Model:
     rows.repartition("_g").sortWithinPartitions("_g").mapInArrow(first_level, "shard long").agg(F.count("*")).first()
 
     def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE):
             found, sizes = tokens(batch.column(0))
             known, number = np.unique(found, return_inverse=True)
             inside = np.ones(len(found) + 1, bool)
