@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breachlens.session import scratch_folder
@@ -36,24 +36,35 @@ ID = "urn:page:"
 
 
 def resolve_revisits(headers: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Pages to write as revisits, from headers (page_id, payload_digest, payload_bytes): page_id, refers_to."""
+    """Pages to write as revisits, from headers (page_id, url, payload_digest, payload_bytes).
+
+    Returns page_id and payload_digest, which together tell pages apart, with
+    refers_to and refers_to_url.
+    """
     long = headers.where((F.col("payload_bytes") >= min_bytes) & F.col("page_id").isNotNull())
     first = long.groupBy("payload_digest", "payload_bytes").agg(
-        F.max("page_id").alias("refers_to"), F.min("page_id").alias("_least")) \
-        .where(F.col("_least") < F.col("refers_to")).drop("_least")
-    return (long.join(first, ["payload_digest", "payload_bytes"])
-            .where(F.col("page_id") < F.col("refers_to")).select("page_id", "refers_to").distinct())
+        F.max(F.struct("page_id", "url")).alias("first"), F.min("page_id").alias("_least")).where("_least < first.page_id").select(
+        "payload_digest", "payload_bytes", F.col("first.page_id").alias("refers_to"), F.col("first.url").alias("refers_to_url"))
+    return (long.join(first, ["payload_digest", "payload_bytes"]).where(F.col("page_id") < F.col("refers_to"))
+            .select("page_id", "payload_digest", "refers_to", "refers_to_url").distinct())
+
+
+def record_id(page_id: Column) -> Column:
+    """Record id of a page and its payload; a new one where the page has no id."""
+    digits = F.md5(F.concat_ws("/", page_id.cast("string"), "payload_digest").cast("binary"))
+    own = F.regexp_replace(digits, "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
+    return F.concat(F.lit("<urn:uuid:"), F.when(page_id.isNull(), F.uuid()).otherwise(own), F.lit(">"))
 
 
 def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_BYTES) -> None:
     """Write pages (page_id, url, html) as gzipped WARC files in the new folder ``path``."""
     body = F.coalesce(F.col("html"), F.lit(""))
-    full = pages.select("page_id", "url", body.alias("html"), F.sha1(body.cast("binary")).alias("payload_digest"),
+    written_url = F.regexp_replace(F.regexp_replace(F.col("url"), "\r", "%0D"), "\n", "%0A")
+    full = pages.select("page_id", written_url.alias("url"), body.alias("html"), F.sha1(body.cast("binary")).alias("payload_digest"),
                         F.octet_length(body).cast("long").alias("payload_bytes"))
-    revisits = resolve_revisits(full.select("page_id", "payload_digest", "payload_bytes"), min_bytes)
-    rows = full.join(revisits, "page_id", "left")
+    revisits = resolve_revisits(full.select("page_id", "url", "payload_digest", "payload_bytes"), min_bytes)
+    rows = full.join(revisits, ["page_id", "payload_digest"], "left")
     again = F.col("refers_to").isNotNull()
-    url = F.regexp_replace(F.regexp_replace(F.col("url"), "\r", "%0D"), "\n", "%0A")
 
     def line(name: str, value, when=None):
         text = F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -63,9 +74,11 @@ def write_archives(pages: DataFrame, path: str, min_bytes: int = MIN_BYTES) -> N
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(again, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))),
+        line("WARC-Record-ID", record_id(F.col("page_id"))),
         line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
-        line("WARC-Target-URI", url),
+        line("WARC-Target-URI", F.col("url")),
+        line("WARC-Refers-To", record_id(F.col("refers_to")), again),
+        line("WARC-Refers-To-Target-URI", F.col("refers_to_url"), again),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
         line("WARC-Profile", F.lit("http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"), again),
         line("X-Page-ID", F.concat(F.lit(ID), F.col("page_id").cast("string"))),
@@ -113,14 +126,13 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def resolved(records: DataFrame) -> DataFrame:
     """Records with the length and digest of the full payload, recomputed from the response's bytes."""
-    own = records.select(
-        "page_id", "url", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("payload_bytes"),
-        F.sha1("payload").alias("payload_digest"))
-    responses = own.where("record_type = 'response'").drop("refers_to")
-    revisits = own.where("record_type = 'revisit'").select("page_id", "url", "record_type", "refers_to")
-    originals = responses.where(F.col("page_id").isNotNull()).groupBy(F.col("page_id").alias("refers_to")).agg(
-        F.max("payload_bytes").alias("payload_bytes"), F.max("payload_digest").alias("payload_digest"))
-    return responses.withColumn("refers_to", F.lit(None).cast("long")).unionByName(revisits.join(originals, "refers_to"))
+    responses = records.where("record_type = 'response'").select(
+        "page_id", "url", "record_type", F.octet_length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"), F.lit(None).cast("long").alias("refers_to"))
+    originals = responses.where("page_id is not null").select(
+        F.col("page_id").alias("refers_to"), "payload_digest", "payload_bytes").distinct()
+    revisits = records.where("record_type = 'revisit'").drop("payload", "payload_bytes")
+    return responses.unionByName(revisits.join(originals, ["refers_to", "payload_digest"]))
 
 
 def page_archives(spark: SparkSession, base_dir: str) -> DataFrame:
