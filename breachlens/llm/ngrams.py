@@ -45,7 +45,7 @@ from breachlens.session import scratch_folder, written
 from breachlens.sources.tables import read_table
 
 DISCOUNT = 0.75
-SHARD_TOKENS = 2_000_000
+SHARD_TOKENS = 1_000_000
 #: Bytes of text whose triples a task counts or scores at once, about.
 SLICE = 6_000_000
 END = hashes([b"\n"])  # no word holds a line end
