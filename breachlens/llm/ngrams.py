@@ -193,20 +193,21 @@ class Model:
         order = order[np.argsort(previous[order], kind="stable")]
         cut = np.searchsorted(previous[order], np.arange(len(words) + 1))
         share, rest = np.zeros(len(tokens)), np.ones(len(tokens))  # of the third level
+        low, high = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
+        goes_on = np.append(follows[1:], False)
         for shard, here in self.shards(words):
             at = order[cut[here[0]]:cut[here[-1] + 1]]
             if not len(at):
                 continue
             code = self.pointers(2, shard)
             known = here[places[here] >= 0]
-            low, high = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
             low[known], high[known] = decode(code, places[known]), decode(code, places[known] + 1)
             first = previous[at]
             pair = search(self.level("successors2", shard), low[first], high[first], tokens[at].astype(np.uint32))
             chance[at] = _VALUES[self.level("rest2", shard)[places[first]]] * base[at]
             at, pair = at[pair >= 0], pair[pair >= 0]
             chance[at] += _VALUES[self.level("shares2", shard)[pair]]
-            more = np.append(follows, False)[at + 1]
+            more = goes_on[at]
             at, pair = at[more] + 1, pair[more]
             code = self.pointers(3, shard)
             triple = search(self.level("successors3", shard), decode(code, pair), decode(code, pair + 1), tokens[at].astype(np.uint32))
