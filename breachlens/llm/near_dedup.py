@@ -5,18 +5,18 @@ form a class, and only one of each class is compared.
 
 1. Every class gets ``SIGNATURE`` MinHash coordinates and is posted under each
    coordinate's value.  Two sets with similarity s agree in a coordinate with
-   probability s, so pairs with fewer than ``MATCHES`` agreements are dropped.
-2. Prefix merging: a pair with ``MATCHES`` agreements shares one of the rarest
-   ``SIGNATURE - MATCHES + 1`` postings of either side, so only those are kept,
-   and classes with fewer than ``MATCHES`` shared postings leave at once.
+   probability s, so pairs with too few agreements for the threshold are dropped.
+2. Prefix merging: a pair with m agreements shares one of the rarest
+   ``SIGNATURE - m + 1`` postings of either side, so only those are kept,
+   and classes with fewer than m shared postings leave at once.
 3. Within a posting, agreements are counted for members that are not yet in the
    same family; the others are skipped.
 4. Families are small enough to compare whole sets.  Links with a similarity of
    ``threshold`` or more connect documents into components.
 
 Postings and families larger than a block are dealt out as pairs of blocks, so
-every pair still meets in some task and no task holds a large group.  At a
-similarity of 0.8, the counts miss a pair about once in 10^6.
+every pair still meets in some task and no task holds a large group.  The counts
+miss a pair at the threshold at most once in 10^5, and more similar ones less often.
 
 Texts are lower-cased in A-Z and split at ASCII white space.  A text with fewer
 words than a shingle is one shingle.  Texts that are NULL or have no words have
@@ -26,6 +26,7 @@ are returned with NULL component_id and kept true.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -38,12 +39,25 @@ from breachlens.llm.hashing import hashes, mixed, whole_groups, windows
 from breachlens.session import written
 from breachlens.sources.tables import read_table
 
-SIGNATURE, MATCHES = 64, 36
+SIGNATURE = 64
+MAX_MISSED = 1e-5
 POSTING_BLOCK = 4096
 FAMILY_BLOCK = 4_000_000  # shingles
 _FACTORS = mixed(np.arange(1, SIGNATURE + 1, dtype=np.uint64)) | np.uint64(1)
 
 
+def least_matches(percent: int) -> int:
+    """Agreements that two sets of this similarity have, but for ``MAX_MISSED`` of such pairs."""
+    s, missed = percent / 100, 0.0
+    for n in range(SIGNATURE + 1):
+        missed += math.comb(SIGNATURE, n) * s ** n * (1 - s) ** (SIGNATURE - n)
+        if missed > MAX_MISSED:
+            break
+    if n == 0:
+        raise ValueError(f"signatures are too short to find pairs with a similarity of {percent} %")
+    return n
+
+
 def shingles(text: bytes | None, width: int) -> np.ndarray:
     """Sorted hashes of the distinct shingles of a text."""
     words = hashes((text or b"").lower().split())
@@ -87,28 +101,30 @@ def _link_batch(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([join(a), join(b)], names=["a", "b"])
 
 
-def _families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links between members of a posting that agree in enough coordinates, as a spanning forest."""
-    for table in whole_groups(batches, "_g"):
-        groups, docs = table.column("_g").to_numpy(), table.column("doc_id").to_numpy()
-        signatures = np.frombuffer(b"".join(table.column("short").to_pylist()), np.uint16).reshape(len(docs), SIGNATURE)
-        parent = np.arange(len(docs))
-        left = np.arange(len(docs))
-        for shift in range(1, len(docs)):
-            left = left[left + shift < len(docs)]
-            left = left[groups[left] == groups[left + shift]]
-            if not len(left):
-                break
-            apart = left[parent[left] != parent[left + shift]]
-            near = apart[(signatures[apart] == signatures[apart + shift]).sum(axis=1) >= MATCHES]
-            for i in near:
-                a, b = sorted((_root(parent, i), _root(parent, i + shift)))
-                parent[b] = a
-            if len(near):
-                while (parent != parent[parent]).any():
-                    parent = parent[parent]
-        joined = np.flatnonzero(parent != np.arange(len(docs)))
-        yield _link_batch([docs[joined]], [docs[parent[joined]]])
+def _families(matches: int):
+    def families(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Links between members of a posting that agree in enough coordinates, as a spanning forest."""
+        for table in whole_groups(batches, "_g"):
+            groups, docs = table.column("_g").to_numpy(), table.column("doc_id").to_numpy()
+            signatures = np.frombuffer(b"".join(table.column("short").to_pylist()), np.uint16).reshape(len(docs), SIGNATURE)
+            parent = np.arange(len(docs))
+            left = np.arange(len(docs))
+            for shift in range(1, len(docs)):
+                left = left[left + shift < len(docs)]
+                left = left[groups[left] == groups[left + shift]]
+                if not len(left):
+                    break
+                apart = left[parent[left] != parent[left + shift]]
+                near = apart[(signatures[apart] == signatures[apart + shift]).sum(axis=1) >= matches]
+                for i in near:
+                    a, b = sorted((_root(parent, i), _root(parent, i + shift)))
+                    parent[b] = a
+                if len(near):
+                    while (parent != parent[parent]).any():
+                        parent = parent[parent]
+            joined = np.flatnonzero(parent != np.arange(len(docs)))
+            yield _link_batch([docs[joined]], [docs[parent[joined]]])
+    return families
 
 
 def linked(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
@@ -156,8 +172,9 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     """Components of near-duplicate rows of (doc_id, text).
 
     Returns doc_id, n_shingles, component_id (the smallest id in the component)
-    and kept (whether the row has that id).
+    and kept (whether the row has that id).  ``percent`` is the least similarity, 17 or more.
     """
+    matches = least_matches(percent)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
     signed = written(texts.mapInArrow(_signatures(width), "doc_id long, n_shingles long, digest binary, signature array<long>"),
                      "signatures")
@@ -172,15 +189,15 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     shared = posted.groupBy("value").agg(F.count("*").alias("size")).where("size > 1")
     prefix = (posted.join(shared, "value").groupBy("doc_id")
               .agg(F.sort_array(F.collect_list(F.struct("size", "value"))).alias("found"))
-              .where(F.size("found") >= MATCHES)
-              .select("doc_id", F.slice("found", F.lit(1), F.size("found") - MATCHES + 1).alias("found")))
+              .where(F.size("found") >= matches)
+              .select("doc_id", F.slice("found", F.lit(1), F.size("found") - matches + 1).alias("found")))
     # Sixteen bits of each coordinate are enough to count agreements.
     short = F.concat(*[F.unhex(F.lpad(F.hex(F.get("signature", F.lit(i)).bitwiseAND(F.lit(65535))), 4, "0"))
                        for i in range(SIGNATURE)])
     rows = (prefix.join(members.select("doc_id", short.alias("short")), "doc_id")
             .select("doc_id", "short", F.explode("found").alias("x")).select("doc_id", "short", "x.size", "x.value"))
     rows = in_blocks(rows, "value", F.ceil(F.col("size") / POSTING_BLOCK)).select("_g", "doc_id", "short")
-    families = components(rows.repartition("_g").sortWithinPartitions("_g").mapInArrow(_families, "a long, b long"))
+    families = components(rows.repartition("_g").sortWithinPartitions("_g").mapInArrow(_families(matches), "a long, b long"))
 
     # Whole sets within each family.
     sized = families.select(F.col("node").alias("doc_id"), F.col("component").alias("family")) \
