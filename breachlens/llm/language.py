@@ -1,14 +1,15 @@
 """Name the language of texts by how well each language's own text helps to compress them.
 
 Each language gets a Zstandard raw-content dictionary: text of labelled rows, at
-most ``DICTIONARY_BYTES`` of it, from a bounded sample.  A text is compressed
+most ``DICTIONARY_BYTES`` of it, from a bounded sample of its own.  A text is compressed
 with every dictionary, block by block so that long texts do not serve as their
 own dictionary, and the language with the smallest sum wins.  The relative
 margin to the second is the score; below ``MIN_MARGIN`` the answer is marked as
 not certain.
 
 NULL texts and texts without a letter are ``und`` with score 0.  Ties go to the
-language that comes first by name.  Without labelled rows every text is ``und``.
+language that comes first by name.  Without labelled rows every text is ``und``.  Rows with
+equal texts get equal answers, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -18,11 +19,13 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from breachlens.llm.text import hashed_sample
 from breachlens.sources.tables import read_table
 
-SAMPLE_ROWS = 4000
+#: Labelled rows of each language that are learned from, at most.
+SAMPLE_ROWS = 1000
 ROW_CHARACTERS = 2000
 DICTIONARY_BYTES = 100_000
 BLOCK_BYTES = 4096
@@ -34,10 +37,10 @@ UNKNOWN = "und"
 def train(labelled: DataFrame) -> dict[str, bytes]:
     """Dictionary content by language, from rows (doc_id, text, lang).
 
-    At most ``SAMPLE_ROWS`` rows with ``ROW_CHARACTERS`` characters each come to
-    the driver.
+    At most ``SAMPLE_ROWS`` rows of each language, with ``ROW_CHARACTERS``
+    characters each, come to the driver.
     """
-    rows = hashed_sample(labelled.where("lang is not null and text rlike '\\\\p{L}'"), "doc_id", SAMPLE_ROWS)
+    rows = hashed_sample(labelled.where("lang is not null and text rlike '\\\\p{L}'"), "doc_id", SAMPLE_ROWS, "lang")
     found: dict[str, bytes] = {}
     for r in rows.select("lang", F.lower(F.substring("text", 1, ROW_CHARACTERS)).alias("t")).orderBy("lang", "doc_id").collect():
         had = found.get(r.lang, b"")
@@ -55,7 +58,7 @@ def predict(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
     known = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     # Lower case, so that sentence starts match; NULL where there is no letter to judge.
-    rows = docs.select(*others, F.when(known, F.lower("text")).cast("binary").alias("_text"))
+    rows = docs.select(F.struct(*others).alias("row"), F.when(known, F.lower("text")).cast("binary").alias("text"))
 
     def classify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import zstandard as zstd
@@ -68,7 +71,7 @@ def predict(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
                                                      write_dict_id=False)))
         for batch in batches:
             langs, scores = [], []
-            for value in batch.column(len(others)):
+            for value in batch.column("text"):
                 text = value.as_py()
                 if text is None or not coders:
                     langs.append(UNKNOWN)
@@ -79,12 +82,11 @@ def predict(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
                 langs.append(sizes[0][1])
                 scores.append(1 - sizes[0][0] / sizes[1][0] if len(sizes) > 1 else 1.0)
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(i) for i in range(len(others))), pa.array(langs, pa.string()), pa.array(scores, pa.float64())],
-                names=[*others, "lang_pred", "score"])
+                [batch.column("row"), pa.array(langs, pa.string()), pa.array(scores, pa.float64())], names=["row", "lang_pred", "score"])
 
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "_text")
-    return (rows.mapInArrow(classify, f"{schema}, lang_pred string, score double")
-            .withColumn("certain", F.col("score") >= MIN_MARGIN))
+    found = rows.mapInArrow(classify, StructType([rows.schema["row"]]).add("lang_pred", "string").add("score", "double"))
+    return found.select(*[F.col("row")[c].alias(c) for c in others], "lang_pred", "score",
+                        (F.col("score") >= MIN_MARGIN).alias("certain"))
 
 
 def held_out(doc_id: Column, parts: int, part: int = 2) -> Column:

@@ -9,7 +9,8 @@ log-likelihood ratio of the models is high enough, in total and per character.
 
 Spans are (kind, start, end) in code points, the end exclusive.  Spans of one
 kind do not overlap.  A random string that overlaps a pattern's span is left to
-the pattern.  NULL is an empty text and has no spans.  Without any labelled
+the pattern.  NULL is an empty text and has no spans.  Long texts are read whole,
+and rows with equal texts get equal spans.  Without any labelled
 random string in the training rows, only the patterns report.
 """
 
@@ -17,6 +18,8 @@ from __future__ import annotations
 
 import json
 import math
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +37,8 @@ PATTERNS = {
 }
 #: A string that the models judge: a long run of identifier characters that no other letter touches.
 CANDIDATE = r"(?<![\p{L}\p{N}+/_=-])[A-Za-z0-9+/_=-]{16,}(?![\p{L}\p{N}+/_=-])"
-TRAINING_ROWS = 20_000
+#: Rows with a pattern's match, and as many without one, that the models learn from.
+TRAINING_ROWS = 10_000
 #: Least log-likelihood ratio in nats, in total and per character pair.
 MIN_RATIO, MIN_RATIO_PER_PAIR = 12.0, 0.6
 SYMBOLS = 128
@@ -91,10 +95,13 @@ def pattern_spans(docs: DataFrame) -> DataFrame:
 def train(docs: DataFrame) -> list[float] | None:
     """Log-likelihood ratios of character pairs, random to ordinary, by pair number.
 
-    Trained on ``TRAINING_ROWS`` rows of (doc_id, text); None when they hold no
-    labelled random string.
+    Trained on rows (doc_id, text): at most ``TRAINING_ROWS`` in which a pattern
+    matches, however rare they are, and as many others.  None when no row holds
+    a labelled random string.
     """
-    rows = pattern_spans(hashed_sample(docs.select("doc_id", "text"), "doc_id", TRAINING_ROWS))
+    matched = F.coalesce(reduce(or_, [F.col("text").rlike(pattern) for pattern, *_ in PATTERNS.values()]), F.lit(False))
+    parts = [hashed_sample(docs.select("doc_id", "text").where(part), "doc_id", TRAINING_ROWS) for part in (matched, ~matched)]
+    rows = pattern_spans(parts[0].union(parts[1]))
     secret = F.filter(F.flatten(F.array("assign", "access", "hex")), lambda x: F.length(x["value"]) >= 16)
     plain = F.filter(F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(CANDIDATE), F.lit(0)), lambda x: ~F.exists(
         F.array("assign", "access", "hex"), lambda kind: F.exists(kind, lambda y: F.contains(x, y["value"]))))
@@ -140,7 +147,9 @@ def random_spans(text: Column, ratios: list[float]) -> Column:
 def scan(docs: DataFrame, ratios: list[float] | None = None) -> DataFrame:
     """``docs`` (doc_id, text, ...) with the spans of each pattern, ``random``, and ``found``: all in order.
 
-    ``ratios`` come from :func:`train`, by default on ``docs`` itself.
+    ``ratios`` come from :func:`train`, by default on ``docs`` itself.  The new
+    columns are assign, access, hex, random, base and found; columns of these
+    names are replaced.
     """
     ratios = ratios or train(docs)
     out = pattern_spans(docs)

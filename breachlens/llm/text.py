@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: A word is a run of characters other than ASCII white space.
@@ -26,12 +26,19 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def hashed_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+def hashed_sample(rows: DataFrame, key: str, size: int, by: str | None = None) -> DataFrame:
     """At most ``size`` rows (more only where keys repeat): those whose keys have the smallest hashes.
 
-    Only the hashes travel to find the rows, and the same rows come back on
-    every run.
+    With ``by``, as many rows of each value of that column, so that rare values
+    keep their rows in a large table; up to a size of 1,000, every task cuts its
+    own rows before they travel.  Only the hashes travel to find the rows, and
+    the same rows come back on every run.
     """
     order = F.xxhash64(F.col(key), F.lit("sample"))
-    chosen = rows.select(order.alias("_pick")).orderBy("_pick").limit(size).distinct()
-    return rows.withColumn("_pick", order).join(F.broadcast(chosen), "_pick", "left_semi").drop("_pick")
+    if by is None:
+        on, chosen = ["_pick"], rows.select(order.alias("_pick")).orderBy("_pick").limit(size)
+    else:
+        rank = F.row_number().over(Window.partitionBy(by).orderBy("_pick"))
+        on, chosen = [by, "_pick"], rows.select(by, order.alias("_pick")).withColumn("_rank", rank).where(F.col("_rank") <= size)
+    chosen = chosen.select(*on).distinct()
+    return rows.withColumn("_pick", order).join(F.broadcast(chosen), on, "left_semi").drop("_pick")
