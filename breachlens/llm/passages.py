@@ -23,6 +23,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from breachlens.llm.hashing import hashes, windows
 from breachlens.session import written
@@ -123,13 +124,15 @@ def longer_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
 def remove_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     """``docs`` (doc_id, text, ...) without text, with n_words, n_removed and kept_text.
 
-    kept_text has the words left, joined by a space.  Columns of these names are replaced.
+    kept_text has the words left, joined by a space.  Columns of these names are
+    replaced; others are passed on, whatever their names.
     """
     docs = docs.drop("n_words", "n_removed", "kept_text")
+
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             counts, removed, left = [], [], []
-            for text, places in zip(batch.column("_text"), batch.column("places")):
+            for text, places in zip(batch.column("text"), batch.column("places")):
                 words = (text.as_py() or b"").split()
                 keep = np.ones(len(words), bool)
                 if places.is_valid:
@@ -141,17 +144,16 @@ def remove_passages(docs: DataFrame, width: int = WINDOW) -> DataFrame:
                 counts.append(len(words))
                 removed.append(int(len(words) - keep.sum()))
                 left.append(b" ".join([w for w, k in zip(words, keep) if k] if removed[-1] else words).decode())
-            names = [n for n in batch.schema.names if n not in ("_text", "places")]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(n) for n in names), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(left, pa.string())], names=[*names, "n_words", "n_removed", "kept_text"])
+                [batch.column("row"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()), pa.array(left, pa.string())],
+                names=["row", "n_words", "n_removed", "kept_text"])
 
     others = [c for c in docs.columns if c != "text"]
-    rows = (docs.withColumn("_key", F.xxhash64("doc_id", "text"))
-            .join(repeated_passages(docs, width), "_key", "left")
-            .select(*others, F.col("text").cast("binary").alias("_text"), "places"))
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return rows.mapInArrow(cut, f"{schema}, n_words long, n_removed long, kept_text string".lstrip(", "))
+    rows = (docs.select(F.struct(*others).alias("row"), F.xxhash64("doc_id", "text").alias("_key"),
+                        F.col("text").cast("binary").alias("text"))
+            .join(repeated_passages(docs, width), "_key", "left").select("row", "text", "places"))
+    schema = StructType([rows.schema["row"]]).add("n_words", "long").add("n_removed", "long").add("kept_text", "string")
+    return rows.mapInArrow(cut, schema).select(*[F.col("row")[c].alias(c) for c in others], "n_words", "n_removed", "kept_text")
 
 
 def document_passages(spark: SparkSession, base_dir: str) -> DataFrame:
