@@ -29,11 +29,11 @@ def test_repeated_words_with_equal_hashes(spark, monkeypatch, places):
     monkeypatch.setattr(quality, "PLACES", places)
     rng = random.Random(6)
     texts = [" ".join(rng.choices("abcdef", k=n)) for n in (0, 1, 2, 3, 4, 15, 40, 300)] + ["a b c d e f a b c", "x " * 70, None]
-    table = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
-    for r in table.select("text", quality.repeated_words(table.text).alias("n")).collect():
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for r in quality.base_counts(table).collect():
         words = (r.text or "").split()
         seen = collections.Counter(zip(words, words[1:], words[2:]))
-        assert r.n == len({j for k in range(len(words) - 2) if seen[tuple(words[k:k + 3])] > 1 for j in range(k, k + 3)})
+        assert r.n_repeat_words == len({j for k in range(len(words) - 2) if seen[tuple(words[k:k + 3])] > 1 for j in range(k, k + 3)})
 
 
 def test_rare_languages_are_learned(spark, monkeypatch):
