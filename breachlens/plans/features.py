@@ -52,15 +52,15 @@ def yearly_aggregates(df: DataFrame) -> DataFrame:
         F.coalesce(F.avg(rec), F.lit(0.0)).alias("mean_records"),
         F.log1p(F.coalesce(F.max(rec), F.lit(0.0))).alias("log_max_records"),
         F.count_distinct("entity").alias("unique_entities"),
-        F.count_distinct("method_category").alias("unique_methods"),
-        F.count_distinct("source_id").alias("source_diversity"),
+        I.distinct_of(m, METHOD_CATEGORIES).alias("unique_methods"),
+        I.distinct_of(F.col("source_id"), I.SOURCES).alias("source_diversity"),
         F.count_if(rec > LARGE_RECORDS).alias("large_breach_count")]
     shares = ([(F.count_if(F.col("sector") == v) / n).alias(f"sector_{v}") for v in SECTOR_CATEGORIES] +
               [(F.count_if(m == v) / n).alias(f"method_{v}") for v in METHOD_CATEGORIES])
     flagged = [
         F.count_if(flag).alias("_nf"),
-        F.count_distinct(F.when(flag, m)).alias("crypto_unique_methods"),
-        F.count_distinct(F.when(flag, F.col("sector"))).alias("crypto_unique_sectors"),
+        I.distinct_of(F.when(flag, m), METHOD_CATEGORIES).alias("crypto_unique_methods"),
+        I.distinct_of(F.when(flag, F.col("sector")), SECTOR_CATEGORIES).alias("crypto_unique_sectors"),
         F.log1p(F.coalesce(F.sum(F.when(flag, rec)), F.lit(0.0))).alias("crypto_log_records"),
         *[F.count_if(flag & (m == v)).alias(f"_f_{v}") for v in I.FLAGGED_METHODS],
         F.count_if(m == "smart_contract_exploit").alias("_sc_all")]

@@ -193,15 +193,19 @@ def known_victim(entity: Column) -> Column:
     return ~F.lower(F.trim(F.coalesce(entity, F.lit("")))).isin(*UNKNOWN_VICTIMS)
 
 
+def own_key() -> Column:
+    """A key of its own for every incident whose victim is unknown; NULL for the others."""
+    return F.when(~known_victim(F.col("entity")), F.concat_ws("/", "source_id", "row_key", "row_sub"))
+
+
 def dedup_incidents(rows: DataFrame) -> DataFrame:
     """One row per (entity, year, method_category): earliest source, then smallest row key.
 
     Incidents whose victim is unknown are all kept: a placeholder name says
     nothing about two incidents being the same.
     """
-    own = F.when(~known_victim(F.col("entity")), F.concat_ws("/", "source_id", "row_key", "row_sub"))
     keep = [c for c in CANONICAL if c not in ("entity", "year", "method_category")]
-    best = keep_first(rows.withColumn("_own", own), ["entity", "year", "method_category", "_own"], ORDER,
+    best = keep_first(rows.withColumn("_own", own_key()), ["entity", "year", "method_category", "_own"], ORDER,
                       keep=keep + ["row_key", "row_sub"])
     return best.select(*CANONICAL, "row_key", "row_sub")
 
@@ -269,6 +273,17 @@ def crypto_keyword_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("source_id", "row_key", "row_sub", "entity", "is_crypto")
 
 
+def distinct_of(value: Column, values: list[str]) -> Column:
+    """How many distinct values a group has, out of at most 63 known ones; others count as one.
+
+    One bit for each value needs a single number for a group, where COUNT
+    DISTINCT copies every row for each column that it counts.
+    """
+    place = F.pmod(F.array_position(F.array(*[F.lit(v) for v in values]), value) - 1, F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0)).cast("long")
+
+
 FLAGGED_METHODS = ["hacking", "phishing", "insider", "malware", "smart_contract_exploit"]
 
 
@@ -285,8 +300,8 @@ def flagged_subset(df: DataFrame, group: list[str]) -> DataFrame:
     n_flag = F.count_if(flag)
     aggs = [
         F.count(F.lit(1)).alias("_n"), n_flag.alias("_nf"),
-        F.count_distinct(F.when(flag, m)).alias("crypto_unique_methods"),
-        F.count_distinct(F.when(flag, F.col("sector"))).alias("crypto_unique_sectors"),
+        distinct_of(F.when(flag, m), METHOD_CATEGORIES).alias("crypto_unique_methods"),
+        distinct_of(F.when(flag, F.col("sector")), SECTOR_CATEGORIES).alias("crypto_unique_sectors"),
         F.log1p(F.coalesce(F.sum(F.when(flag, F.col("records_affected"))), F.lit(0.0)))
         .alias("crypto_log_records"),
         *[F.count_if(flag & (m == v)).alias(f"_f_{v}") for v in FLAGGED_METHODS],
@@ -349,14 +364,23 @@ def records_by_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     return g.select("is_crypto", "n", "n_known", "lowest", *[F.col("q")[i].alias(f"q{25 * (i + 1)}") for i in range(3)], "highest")
 
 
+def source_summary(rows: DataFrame) -> DataFrame:
+    """Per source of canonical rows: those read, those kept by de-duplication, and flags and years of the kept ones.
+
+    One pass: every group of duplicates counts its rows of each source and names its first row.
+    """
+    first = F.min(F.struct(*ORDER, "source_id", "is_crypto")).alias("first")
+    groups = rows.groupBy("entity", "year", "method_category", own_key().alias("_own")).agg(
+        first, *[F.count_if(F.col("source_id") == s).alias(s) for s in SOURCES])
+    parts = groups.select("year", "first.is_crypto", F.inline(F.array(*[F.struct(
+        F.lit(s).alias("source_id"), F.col(s).alias("n"), (F.col("first.source_id") == s).alias("won")) for s in SOURCES])))
+    kept_year = F.when(F.col("won"), F.col("year"))
+    return parts.where("n > 0").groupBy("source_id").agg(
+        F.sum("n").alias("rows_read"), F.count_if("won").alias("kept"), F.count_if(F.col("won") & F.col("is_crypto")).alias("flagged"),
+        F.min(kept_year).alias("min_year"), F.max(kept_year).alias("max_year"))
+
+
 def incident_source_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per source: canonical rows read, rows kept by de-duplication, flagged rows kept,
     and the year range kept; sources that lose every row still appear."""
-    rows = source_rows(spark, base_dir)
-    before = rows.groupBy("source_id").agg(F.count(F.lit(1)).alias("rows_read"))
-    after = dedup_incidents(rows).groupBy("source_id").agg(
-        F.count(F.lit(1)).alias("kept"), F.count_if("is_crypto").alias("flagged"),
-        F.min("year").alias("min_year"), F.max("year").alias("max_year"))
-    return before.join(after, "source_id", "left").select(
-        "source_id", "rows_read", F.coalesce("kept", F.lit(0)).alias("kept"),
-        F.coalesce("flagged", F.lit(0)).alias("flagged"), "min_year", "max_year")
+    return source_summary(source_rows(spark, base_dir))
