@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from breachlens.functions.parse import bound
+
 #: A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -21,11 +21,6 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` names it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def hashed_sample(rows: DataFrame, key: str, size: int, by: str | None = None) -> DataFrame:
     """At most ``size`` rows (more only where keys repeat): those whose keys have the smallest hashes.
 
@@ -42,3 +37,6 @@ def hashed_sample(rows: DataFrame, key: str, size: int, by: str | None = None) -
         on, chosen = [by, "_pick"], rows.select(by, order.alias("_pick")).withColumn("_rank", rank).where(F.col("_rank") <= size)
     chosen = chosen.select(*on).distinct()
     return rows.withColumn("_pick", order).join(F.broadcast(chosen), on, "left_semi").drop("_pick")
+
+
+__all__ = ["WORD", "bound", "hashed_sample", "word_count", "words"]

@@ -1,8 +1,11 @@
 """Canonical incident table, flagged-subset rules and the outside-series table."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from breachlens.functions import rules
 from breachlens.operators.gapfill import fill_gaps, winsorize
 from breachlens.plans import external, features, incidents
 
@@ -14,6 +17,14 @@ def _canonical(spark, rows):
     return spark.createDataFrame(rows, schema)
 
 
+def test_rules_leave_generated_methods_small(spark, capsys):
+    text = F.concat(F.lit("text "), F.col("id").cast("string"))
+    spark.range(3).select(rules.crypto_flag(text), rules.classify_method(text), rules.classify_sector(text),
+                          rules.industry_sector(text)).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes, default=0) < 8000  # the JVM never compiles larger methods
+
+
 def test_keep_first_prefers_source_order_then_row_key(spark):
     rows = [(2020, "Acme", "s", "retail", "m", "hacking", 1.0, False, "CE", 5, 7, 0),
             (2020, "Acme", "s", "retail", "m", "hacking", 2.0, True, "IIB", 0, 9, 0),
