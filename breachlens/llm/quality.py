@@ -6,8 +6,8 @@ than ``MIN_WORDS`` words or when more than half of its words lie in repeated
 windows.
 
 The rest is judged by distribution.  Each language with labelled rows gets two
-reference histograms: character classes and common words.  They are fitted on
-at most ``SAMPLE_ROWS`` labelled rows of each.  A document's own histograms are compared
+reference histograms: character classes and common words.  They count every
+labelled row.  A document's own histograms are compared
 with them by Jensen-Shannon distance (0 equal, 1 disjoint).  Documents that are
 far from every language are rejected, but only where they are long enough for
 their histogram to mean something.
@@ -24,13 +24,12 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breachlens.llm.text import bound, hashed_sample, words
+from breachlens.llm.text import bound, words
 from breachlens.session import written
 from breachlens.sources.tables import read_table
 
 MIN_WORDS = 50
 MAX_REPEATED = 0.5
-SAMPLE_ROWS = 1000
 COMMON_WORDS = 50
 #: Distances above these reject a document; its histogram needs so many entries at least.
 MAX_CLASS_DISTANCE, MIN_CHARACTERS = 0.32, 200
@@ -141,22 +140,24 @@ def class_shares() -> Column:
 
 
 def language_references(docs: DataFrame) -> tuple[list[list[float]], list[tuple[str, list[float]]]]:
-    """Reference histograms from labelled rows (doc_id, text, lang).
+    """Reference histograms from all labelled rows (text, lang).
 
     Returns the class shares of each language, and the common words with their
-    share in each language.  Sizes are bounded by ``SAMPLE_ROWS`` and
-    ``COMMON_WORDS``.
+    share in each language, at most ``COMMON_WORDS`` times the languages.
     """
-    sample = hashed_sample(docs.where("lang is not null and text is not null"), "doc_id", SAMPLE_ROWS, "lang")
+    labelled = docs.where("lang is not null and text is not null").select("lang", "text")
     text = F.col("text")
-    classes = (sample.select("lang", characters(text, r"[^\x20\x09-\x0D]").alias("word_chars"),
-                             *[characters(text, p).alias(f"_{n}") for n, p in CLASSES.items()])
+    parts = F.struct(characters(text, r"[\x20\x09-\x0D]").alias("spaces"), F.regexp_replace(text, f"{COMMON}+", "").alias("rest"))
+    classes = (labelled.select("lang", F.length(text).alias("length"), F.inline(F.array(parts)))
+               .select("lang", (F.col("length") - F.col("spaces")).alias("word_chars"),
+                       *[characters(F.col("rest"), p).alias(f"_{n}") for n, p in CLASSES.items()])
                .groupBy("lang").agg(*[F.sum(c).alias(c) for c in ["word_chars", *[f"_{n}" for n in CLASSES]]])
                .orderBy("lang").select("lang", class_shares().alias("shares")).collect())
     langs = [r.lang for r in classes]
     if not langs:
         return [], []
-    counts = sample.select("lang", F.explode(words(F.lower("text"))).alias("word")).groupBy("word", "lang").count()
+    counts = labelled.select("lang", F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")) \
+        .where("word != ''").groupBy("word", "lang").count()
     by_word = written(counts.groupBy("word").agg(*[F.sum(F.when(F.col("lang") == x, F.col("count")).otherwise(0)).alias(f"n{i}")
                                            for i, x in enumerate(langs)]), "common-words")
     common = {}

@@ -38,7 +38,6 @@ def test_repeated_words_with_equal_hashes(spark, monkeypatch, places):
 
 def test_rare_languages_are_learned(spark, monkeypatch):
     monkeypatch.setattr(language, "SAMPLE_ROWS", 10)
-    monkeypatch.setattr(quality, "SAMPLE_ROWS", 10)
     rows = [(i, f"common words number {i}", "aa") for i in range(2000)] + [(5000 + i, f"seltene Worte {i}", "bb") for i in range(3)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     known = language.train(table)
@@ -46,6 +45,13 @@ def test_rare_languages_are_learned(spark, monkeypatch):
     assert {word for word, _ in quality.language_references(table)[1]} >= {"common", "seltene"}
 
 
+def test_quality_references_count_every_labelled_row(spark):
+    rows = [(i, "abcd 1234" if i % 2 else "efgh ijkl", "aa") for i in range(3000)] + [(3000, "9" * 12_000, "aa"), (3001, "77", None)]
+    shares, common = quality.language_references(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert shares == [[0.5, 0.0, 0.0, 0.0, 0.5]]
+    assert dict(common) == {"9" * 12_000: [1 / 6001], **{w: [1500 / 6001] for w in ("abcd", "1234", "efgh", "ijkl")}}
+
+
 def test_rare_secrets_are_learned(spark, monkeypatch):
     monkeypatch.setattr(secrets, "TRAINING_ROWS", 20)
     rows = [(i, f"an_ordinary_long_identifier_{i}") for i in range(2000)]
