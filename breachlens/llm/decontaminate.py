@@ -1,6 +1,6 @@
 """Find passages of a benchmark in training texts with a distributed positional inverted index.
 
-The texts are indexed where they lie: each batch of a Spark partition is a shard
+The texts are indexed where they lie: each slice of a Spark partition is a shard
 that stores, for every term of the benchmark, the places where it occurs.  A
 benchmark window of ``WINDOW`` words is looked up by intersecting the shard's
 lists from its rarest term on, each list moved by the term's offset, until all
@@ -37,6 +37,8 @@ from breachlens.sources.tables import read_table
 WINDOW = 13
 BLOCK_WORDS = 1_000_000
 SLACK = 5
+#: Text that is indexed at once; the lists of a shard take about twenty times as much memory.
+SHARD_BYTES = 3_000_000
 #: How many of a window's rarest terms a proximity match looks at, and how many of them it may lack.
 NEAR_TERMS, NEAR_MISSING = 5, 1
 MATCHES = "array<struct<item:string,start:int,end:int>>"
@@ -185,7 +187,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, width: int = WINDOW, sl
         phrases.rank(_term_counts(docs.select("text"), phrases) if slack else {})
 
         def look(batches: Iterator[pa.RecordBatch], phrases: Phrases = phrases) -> Iterator[pa.RecordBatch]:
-            for batch in slices(batches, "text"):
+            for batch in slices(batches, "text", SHARD_BYTES):
                 texts = [tokens(x.as_py()) for x in batch.column("text").cast(pa.binary())]
                 exact, near = _matches(phrases, texts, slack)
                 kept = [batch.column(c) for c in columns]

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from breachlens.llm import language, near_dedup, passages, quality, secrets
+from breachlens.llm import decontaminate, language, near_dedup, passages, quality, secrets
 
 
 def test_lower_thresholds_lose_no_pair(spark):
@@ -52,6 +52,18 @@ def test_quality_references_count_every_labelled_row(spark):
     assert dict(common) == {"9" * 12_000: [1 / 6001], **{w: [1500 / 6001] for w in ("abcd", "1234", "efgh", "ijkl")}}
 
 
+def test_small_shards_find_the_same_passages(spark, monkeypatch):
+    words = [f"w{i}" for i in range(60)]
+    docs = spark.createDataFrame([(i, " ".join(words[i:i + 30])) for i in range(20)], "doc_id long, text string").coalesce(1)
+    items = spark.createDataFrame([("a", " ".join(words[10:25])), ("b", " ".join(words[30:50]))], "item_id string, text string")
+    phrases = decontaminate.Phrases([(r.item_id, r.text.encode()) for r in items.collect()], decontaminate.WINDOW)
+    phrases.rank({})
+    whole = decontaminate._matches(phrases, [decontaminate.tokens(r.text.encode()) for r in docs.collect()], 0)[0]
+    monkeypatch.setattr(decontaminate, "SHARD_BYTES", 200)
+    found = decontaminate.find_passages(docs, items, slack=0).orderBy("doc_id").collect()
+    assert [[m.asDict() for m in r.matches] for r in found] == whole and any(whole)
+
+
 def test_rare_secrets_are_learned(spark, monkeypatch):
     monkeypatch.setattr(secrets, "TRAINING_ROWS", 20)
     rows = [(i, f"an_ordinary_long_identifier_{i}") for i in range(2000)]
