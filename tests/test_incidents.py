@@ -25,6 +25,20 @@ def test_rules_leave_generated_methods_small(spark, capsys):
     assert max(sizes, default=0) < 8000  # the JVM never compiles larger methods
 
 
+def test_health_notice_dates_are_read_once_for_all_filters(spark, tmp_path, capsys):
+    dates = ["03/09/2019", "2021-12-31", " 5 March 2020 ", "5 Marchy 2020", "02/30/2020", "1999-01-01", "soon", None]
+    rows = [(i, f"Clinic {i}", "1,200", d, "Theft", None) for i, d in enumerate(dates)]
+    spark.createDataFrame(rows, "notice_id long, name_of_covered_entity string, individuals_affected string, "
+                                "date_of_breach string, type_of_breach string, summary string") \
+        .write.parquet(str(tmp_path / "health_notices.parquet"))
+    found = incidents.health_rows(spark, str(tmp_path)).where(F.col("year").between(2004, 2026))
+    assert sorted((r.row_key, r.year, r.records_affected) for r in found.collect()) == [
+        (0, 2019, 1200.0), (1, 2021, 1200.0), (2, 2020, 1200.0)]
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count(r"(\d{2})-(\d{2})$)") == 1  # the pattern as a condition
+
+
 def test_keep_first_prefers_source_order_then_row_key(spark):
     rows = [(2020, "Acme", "s", "retail", "m", "hacking", 1.0, False, "CE", 5, 7, 0),
             (2020, "Acme", "s", "retail", "m", "hacking", 2.0, True, "IIB", 0, 9, 0),
